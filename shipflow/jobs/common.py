@@ -35,7 +35,7 @@ def gold(spark: SparkSession, source_dir: str, rules=DEFAULT_CARRIER_RULES, last
 # tables. Dates are validated by DuckDB's own calendar (TRY_CAST), not by our parser.
 
 
-def _duck_parse_date(column: str) -> str:
+def duck_parse_date(column: str) -> str:
     t = f"trim({column})"
     spellings = [  # (pattern, year group, month group, day group)
         ("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", 1, 2, 3),
@@ -57,16 +57,15 @@ def _duck_parse_date(column: str) -> str:
     return f"(CASE {' '.join(arms)} END)"
 
 
-def _duck_canonical_carrier(column: str) -> str:
-    from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
-
+def duck_canonical_carrier(column: str, rules=None) -> str:
     arms = " ".join(
-        f"WHEN contains(lower({column}), '{needle}') THEN '{label}'" for needle, label in DEFAULT_CARRIER_RULES
+        f"WHEN contains(lower({column}), '{needle}') THEN '{label}'"
+        for needle, label in (rules or DEFAULT_CARRIER_RULES)
     )
     return f"(CASE {arms} ELSE {column} END)"
 
 
-def _duck_canonical_status(column: str) -> str:
+def duck_canonical_status(column: str) -> str:
     s = f"lower({column})"
     return (
         f"(CASE WHEN starts_with({s}, 'd') THEN 'Delivered' "
@@ -82,38 +81,53 @@ def duck_round_ratio(num: str, den: str) -> str:
     )
 
 
-# Gold after a first full refresh at 2026-07-21 00:00:00, as CTEs ending in `gold`.
-GOLD_SQL_CTES = f"""
-bronze_s AS (
-  SELECT * FROM shipment_landings
+RUN_TS_SQL = "TIMESTAMP '2026-07-21 00:00:00'"
+
+
+def gold_sql_ctes(
+    prefix: str = "",
+    last_batch: int | None = None,
+    rules=None,
+    run_ts_sql: str = RUN_TS_SQL,
+) -> str:
+    """CTEs `<prefix>bronze_s`, `<prefix>bronze_c`, `<prefix>bronze_w`, `<prefix>silver_s` and
+    `<prefix>gold`: the layers after a first full refresh over landings up to `last_batch`."""
+    p = prefix
+    cut = "" if last_batch is None else f" WHERE _batch <= {last_batch}"
+    return f"""
+{p}bronze_s AS (
+  SELECT * FROM (SELECT * FROM shipment_landings{cut})
   QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY _batch DESC NULLS LAST,
     _landed_at DESC NULLS LAST, status DESC NULLS LAST, delivery_date DESC NULLS LAST,
     ship_date DESC NULLS LAST, weight DESC NULLS LAST, order_id DESC NULLS LAST,
     carrier_id DESC NULLS LAST, warehouse_id DESC NULLS LAST) = 1
 ),
-bronze_c AS (
+{p}bronze_c AS (
   SELECT carrier_id, arg_max(carrier_name, (_batch, _landed_at, coalesce(carrier_name, ''),
     carrier_name IS NOT NULL)) AS carrier_name
-  FROM carrier_landings GROUP BY carrier_id
+  FROM (SELECT * FROM carrier_landings{cut}) GROUP BY carrier_id
 ),
-bronze_w AS (
-  SELECT warehouse_id, region FROM warehouse_landings
+{p}bronze_w AS (
+  SELECT warehouse_id, region FROM (SELECT * FROM warehouse_landings{cut})
   QUALIFY row_number() OVER (PARTITION BY warehouse_id ORDER BY _batch, _landed_at, region NULLS FIRST) = 1
 ),
-silver_s AS (
-  SELECT s.shipment_id, s.order_id, {_duck_canonical_carrier('c.carrier_name')} AS carrier_name,
-         s.warehouse_id, {_duck_parse_date('s.ship_date')} AS ship_date,
-         {_duck_parse_date('s.delivery_date')} AS delivery_raw,
-         {_duck_canonical_status('s.status')} AS status,
+{p}silver_s AS (
+  SELECT s.shipment_id, s.order_id, {duck_canonical_carrier('c.carrier_name', rules)} AS carrier_name,
+         s.warehouse_id, {duck_parse_date('s.ship_date')} AS ship_date,
+         {duck_parse_date('s.delivery_date')} AS delivery_raw,
+         {duck_canonical_status('s.status')} AS status,
          CASE WHEN s.weight > 0 THEN s.weight END AS weight
-  FROM bronze_s s LEFT JOIN bronze_c c ON s.carrier_id = c.carrier_id
+  FROM {p}bronze_s s LEFT JOIN {p}bronze_c c ON s.carrier_id = c.carrier_id
 ),
-gold AS (
+{p}gold AS (
   SELECT shipment_id, order_id, s.warehouse_id, ship_date,
          CASE WHEN delivery_raw < ship_date THEN ship_date + 2 ELSE delivery_raw END AS delivery_date,
          status, weight, carrier_name, w.region,
-         TIMESTAMP '2026-07-21 00:00:00' AS copied_at
-  FROM silver_s s LEFT JOIN bronze_w w ON s.warehouse_id = w.warehouse_id
+         {run_ts_sql} AS copied_at
+  FROM {p}silver_s s LEFT JOIN {p}bronze_w w ON s.warehouse_id = w.warehouse_id
 )"""
 
+
+# Gold after a first full refresh at 2026-07-21 00:00:00, as CTEs ending in `gold`.
+GOLD_SQL_CTES = gold_sql_ctes()
 GOLD_SQL = f"WITH {GOLD_SQL_CTES}\nSELECT * FROM gold"

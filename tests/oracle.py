@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["shipment_landings", "carrier_landings", "warehouse_landings"]
@@ -20,26 +23,25 @@ def duck(sql: str, source_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(pd.Timestamp(v))
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in list(v))
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        return str(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return str(pd.Timestamp(v))
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     return v
 
 
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return out
+    return [tuple(_norm(x) for x in rec) for rec in df[columns].itertuples(index=False, name=None)]
 
 
 def _key(row):
