@@ -7,7 +7,7 @@ DECIMAL(28,6), which is exact and still a fixed-width buffer for the hash aggreg
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipflow.functions.cleanse import DELIVERED, FAILED_CLASS, PENDING
@@ -75,3 +75,47 @@ KPI_COLUMNS = [
     "failed_shipments",
     "success_rate",
 ]
+
+
+def kpi_totals(gold_rows: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Additive raw totals behind the KPIs of a set of gold rows (one row).
+
+    Every total is a count or an exact sum, so totals of disjoint row sets add up. With a
+    `sign` column of +1/-1, rows marked -1 are subtracted: the streaming KPI job stores the
+    totals of new rows minus those of the rows they replace.
+    """
+    one = F.lit(1) if sign is None else sign
+    s = F.col("status")
+    days = transit_days()
+
+    def signed_count(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, one).otherwise(0)), F.lit(0)).cast("long")
+
+    return gold_rows.agg(
+        signed_count(F.lit(True)).alias("n"),
+        signed_count(days.isNotNull()).alias("n_days"),
+        F.coalesce(F.sum(days * one), F.lit(0)).cast("long").alias("sum_days"),
+        signed_count(F.col("weight").isNotNull()).alias("n_weight"),
+        F.coalesce(F.sum(F.col("weight").cast(WEIGHT_DECIMAL) * one), F.lit(0)).cast("decimal(38,6)").alias(
+            "sum_weight"
+        ),
+        signed_count(s == PENDING).alias("pending"),
+        signed_count(s == DELIVERED).alias("delivered"),
+        signed_count(s.isin(*FAILED_CLASS)).alias("failed"),
+    )
+
+
+TOTAL_COLUMNS = ["n", "n_days", "sum_days", "n_weight", "sum_weight", "pending", "delivered", "failed"]
+
+
+def kpis_from_totals(totals: DataFrame) -> DataFrame:
+    """The seven KPIs from summed raw totals (see `kpi_totals`)."""
+    return totals.select(
+        F.col("n").alias("total_shipments"),
+        round_ratio(F.col("sum_days"), F.col("n_days")).alias("avg_days_in_transit"),
+        F.when(F.col("n_weight") > 0, F.round(F.col("sum_weight"), 1).cast("double")).alias("total_weight_kg"),
+        F.col("pending").alias("pending_shipments"),
+        F.col("delivered").alias("delivered_shipments"),
+        F.col("failed").alias("failed_shipments"),
+        round_ratio(F.col("delivered") * 100, F.col("delivered") + F.col("failed")).alias("success_rate"),
+    )

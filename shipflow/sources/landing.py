@@ -55,6 +55,55 @@ def read_landings(spark: SparkSession, source_dir: str) -> Landings:
     )
 
 
+def landing_stream(
+    spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A landing table read as a stream: every file `<source_dir>/<table>*.parquet`, as it lands."""
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
+
+
+def raw_table_stream(
+    spark: SparkSession, raw_path: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A raw table written by `append_batches` (one folder per `_batch`) read as a stream."""
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(raw_path)
+
+
+def read_raw_table(spark: SparkSession, raw_path: str, table: str) -> DataFrame:
+    """A raw table written by `append_batches`, with its landing schema and column order."""
+    schema = LANDING_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(raw_path).select(*schema.names)
+
+
+def new_dimension_rows(incoming: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """Incoming dimension rows whose id has not landed before (exact text); NULL ids are kept.
+
+    Rows repeated within the incoming batch are all kept. An absent landed table counts as
+    empty: pass an empty DataFrame.
+    """
+    known = landed.select(key).where(F.col(key).isNotNull()).distinct()
+    return incoming.join(known, incoming[key].eqNullSafe(known[key]), "left_anti")
+
+
+def first_landings(dimension: DataFrame, key: str) -> DataFrame:
+    """Over a whole landing history: rows that landed in the first batch of their id.
+
+    Equivalent to applying `new_dimension_rows` batch by batch in `_batch` order; NULL ids are
+    always kept.
+    """
+    from pyspark.sql import Window
+
+    first = F.min("_batch").over(Window.partitionBy(key))
+    flagged = dimension.withColumn("_first_batch", first)
+    return flagged.where(F.col(key).isNull() | (F.col("_batch") == F.col("_first_batch"))).drop("_first_batch")
+
+
 def landed_batches(spark: SparkSession, raw_path: str) -> DataFrame:
     """The distinct `_batch` values already present in a raw table (empty when it is absent).
 
@@ -79,6 +128,7 @@ def append_batches(incoming: DataFrame, raw_path: str, skip_landed: bool = True)
     """
     spark = incoming.sparkSession
     if skip_landed:
+        # One row per landing run: bounded by the run count (two a day), not by the data.
         landed = landed_batches(spark, raw_path)
         incoming = incoming.join(F.broadcast(landed), "_batch", "left_anti")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -87,3 +137,11 @@ def append_batches(incoming: DataFrame, raw_path: str, skip_landed: bool = True)
         incoming.write.mode("overwrite").partitionBy("_batch").parquet(raw_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def land_batch(incoming: DataFrame, raw_path: str, batch: int) -> None:
+    """Append one arriving landing batch to a raw table as run `batch`, exactly as sent.
+
+    Re-landing the same batch replaces its folder, so a replay never duplicates rows.
+    """
+    append_batches(incoming.withColumn("_batch", F.lit(batch).cast("long")), raw_path, skip_landed=False)
