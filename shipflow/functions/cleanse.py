@@ -12,21 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Accepted date spellings, matched against the whole trimmed text, and how each is rewritten
-# to year-month-day. Y is four digits other than 0000; M and D are one or two digits (two in
-# the compact form); the time part, when present, must be a valid clock time.
+# Accepted date spellings, matched against the whole trimmed text: Y-M-D (optionally followed
+# by a clock time h:m:s), Y/M/D, YYYYMMDD, M-D-Y and M/D/Y. Y is four digits other than 0000;
+# M and D are one or two digits (two in the compact form); h <= 23, m and s <= 59.
 _YEAR = "((?!0000)[0-9]{4})"
 _MD = "([0-9]{1,2})"
-DATE_PATTERNS: list[tuple[str, str]] = [
-    (rf"\A{_YEAR}-{_MD}-{_MD}\z", "$1-$2-$3"),  # Y-M-D
-    (rf"\A{_YEAR}/{_MD}/{_MD}\z", "$1-$2-$3"),  # Y/M/D
-    (rf"\A{_YEAR}([0-9]{{2}})([0-9]{{2}})\z", "$1-$2-$3"),  # YYYYMMDD
-    (rf"\A{_MD}-{_MD}-{_YEAR}\z", "$3-$1-$2"),  # M-D-Y
-    (rf"\A{_MD}/{_MD}/{_YEAR}\z", "$3-$1-$2"),  # M/D/Y
-    (rf"\A{_YEAR}-{_MD}-{_MD} ([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z", "$1-$2-$3"),  # Y-M-D h:m:s
-]
-# Format of the rewritten text; the strict parser rejects dates missing from the calendar.
-NORMALISED_DATE_FORMAT = "yyyy-M-d"
+_CLOCK = " (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
+ISO_DATE_PATTERN = rf"\A{_YEAR}-{_MD}-{_MD}\z"
+DATE_PATTERN = (
+    rf"\A(?:{_YEAR}-{_MD}-{_MD}(?:{_CLOCK})?|{_YEAR}/{_MD}/{_MD}|{_YEAR}([0-9]{{2}})([0-9]{{2}})"
+    rf"|{_MD}-{_MD}-{_YEAR}|{_MD}/{_MD}/{_YEAR})\z"
+)
+# Rewrites any accepted spelling to Y-M-D: the groups of the alternative that matched are the
+# only non-empty ones (year groups 1 4 7 12 15, month 2 5 8 10 13, day 3 6 9 11 14).
+DATE_REWRITE = "$1$4$7$12$15-$2$5$8$10$13-$3$6$9$11$14"
 
 # Carrier canonicalisation rules in priority order: (substring to find ignoring case, label).
 # The first rule whose text occurs in the name wins; position in the name does not matter.
@@ -73,15 +72,15 @@ def _col(c: Column | str) -> Column:
 def safe_date(text: Column | str) -> Column:
     """Parse free-text dates into a date; anything not accepted gives NULL, never an error.
 
-    Surrounding spaces are ignored. Each accepted spelling is rewritten to year-month-day and
-    parsed strictly, so a date missing from the calendar (2025-02-29, month 13, day 0) gives
-    NULL, as do year 0000, words and trailing junk.
+    Surrounding spaces are ignored. Each accepted spelling is rewritten to Y-M-D and cast with
+    `try_cast`, which rejects dates missing from the calendar (2025-02-29, month 13, day 0);
+    year 0000, words and trailing junk never match. The plain Y-M-D spelling, the common one,
+    is cast directly after one cheap match.
     """
     t = F.trim(_col(text))
-    normalised = F.coalesce(
-        *[F.when(t.rlike(pattern), F.regexp_replace(t, pattern, target)) for pattern, target in DATE_PATTERNS]
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date")).when(
+        t.rlike(DATE_PATTERN), F.regexp_replace(t, DATE_PATTERN, DATE_REWRITE).try_cast("date")
     )
-    return F.try_to_date(normalised, NORMALISED_DATE_FORMAT)
 
 
 def canonical_carrier(name: Column | str, rules: Sequence[tuple[str, str]] = DEFAULT_CARRIER_RULES) -> Column:
@@ -153,14 +152,11 @@ def register_sql_functions(
     They are SQL-bodied temporary functions, so they are inlined into the plan like any
     built-in expression and stay inside codegen. Returns the registered names.
     """
-    branches = " ".join(
-        f"WHEN trim(s) RLIKE {_sql_quote(pattern)} THEN regexp_replace(trim(s), {_sql_quote(pattern)}, "
-        f"{_sql_quote(target)})"
-        for pattern, target in DATE_PATTERNS
-    )
+    iso, pattern, rewrite = _sql_quote(ISO_DATE_PATTERN), _sql_quote(DATE_PATTERN), _sql_quote(DATE_REWRITE)
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION safe_date(s STRING) RETURNS DATE "
-        f"RETURN try_to_date(CASE {branches} END, '{NORMALISED_DATE_FORMAT}')"
+        "CREATE OR REPLACE TEMPORARY FUNCTION safe_date(s STRING) RETURNS DATE RETURN "
+        f"CASE WHEN trim(s) RLIKE {iso} THEN try_cast(trim(s) AS DATE) "
+        f"WHEN trim(s) RLIKE {pattern} THEN try_cast(regexp_replace(trim(s), {pattern}, {rewrite}) AS DATE) END"
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION canonical_carrier(name STRING) RETURNS STRING "

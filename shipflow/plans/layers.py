@@ -50,8 +50,8 @@ SHIPMENT_COLUMNS = schemas.SHIPMENT_PAYLOAD
 
 def current_carriers(carrier_landings: DataFrame) -> DataFrame:
     """One row per carrier_id with its latest landed name, plus the version's _batch/_landed_at."""
-    rows = guard_non_null_keys(carrier_landings, ["carrier_id"], "carrier landings")
-    return merge.latest_per_key(rows, ["carrier_id"], ["_batch", "_landed_at", "carrier_name"])
+    latest = merge.latest_per_key(carrier_landings, ["carrier_id"], ["_batch", "_landed_at", "carrier_name"])
+    return guard_non_null_keys(latest, ["carrier_id"], "carrier landings")
 
 
 def bronze_carriers(carrier_landings: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -67,19 +67,21 @@ def bronze_carriers(carrier_landings: DataFrame, target: DataFrame | None = None
 
 def bronze_warehouses(warehouse_landings: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Bronze warehouses: one row per id, the first landed region kept forever (even NULL)."""
-    rows = guard_non_null_keys(warehouse_landings, ["warehouse_id"], "warehouse landings")
-    source = merge.earliest_per_key(rows, ["warehouse_id"], ["_batch", "_landed_at", "region"]).select(
-        "warehouse_id", "region"
-    )
+    first = merge.earliest_per_key(warehouse_landings, ["warehouse_id"], ["_batch", "_landed_at", "region"])
+    source = guard_non_null_keys(first, ["warehouse_id"], "warehouse landings").select("warehouse_id", "region")
     if target is None:
         return source
     return merge.insert_if_absent(target, source, ["warehouse_id"], assume_unique=True)
 
 
 def current_shipments(shipment_landings: DataFrame) -> DataFrame:
-    """The winning landing row of every shipment, with its _batch and _landed_at kept."""
-    rows = guard_non_null_keys(shipment_landings, ["shipment_id"], "shipment landings")
-    return merge.latest_per_key(rows, ["shipment_id"], SHIPMENT_VERSION_ORDER)
+    """The winning landing row of every shipment, with its _batch and _landed_at kept.
+
+    A NULL shipment id fails the job. The check runs after the deduplication, where all NULL
+    ids have collapsed into one row, so it costs nothing per landing row.
+    """
+    latest = merge.latest_per_key(shipment_landings, ["shipment_id"], SHIPMENT_VERSION_ORDER)
+    return guard_non_null_keys(latest, ["shipment_id"], "shipment landings")
 
 
 def bronze_shipments(

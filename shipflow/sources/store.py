@@ -78,19 +78,26 @@ class LayerStore:
     def table_path(self, run_id: str, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
 
+    @property
+    def layout_path(self) -> str:
+        return f"{self.root}/_layout"
+
     def declare(self) -> None:
-        """Create the manifest and an empty, typed version of every layer table if absent.
+        """Declare the four layers and their tables if absent; safe to repeat.
 
-        Safe to repeat. An empty table version (run `declared`) lets a first run read its
-        targets like any later run.
+        Writes the store's layout (layer, table, schema as JSON) and an empty manifest. Before
+        the first publication a table reads as empty with its declared schema, so a first run
+        reads its targets like any later run, without writing empty files for every table.
         """
-        if self._manifest() is None:
-            self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
-        for layer, tables in LAYER_TABLES.items():
-            for table, schema in tables.items():
-                path = self.table_path("declared", layer, table)
-                if not self._exists(path):
-                    self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        if self._exists(self.manifest_path):
+            return
+        layout = [
+            (layer, table, schema.json()) for layer, tables in LAYER_TABLES.items() for table, schema in tables.items()
+        ]
+        self.spark.createDataFrame(layout, "layer string, table_name string, schema_json string").coalesce(1).write.mode(
+            "ignore"
+        ).parquet(self.layout_path)
+        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest_path)
 
     def _exists(self, path: str) -> bool:
         try:
@@ -119,9 +126,10 @@ class LayerStore:
     def read(self, layer: str, table: str, run: PublishedRun | None = None) -> DataFrame:
         """A layer table as of a published run (the latest by default); empty before any run."""
         run = run or self.latest()
-        run_id = run.run_id if run else "declared"
         schema = LAYER_TABLES[layer][table]
-        return self.spark.read.schema(schema).parquet(self.table_path(run_id, layer, table))
+        if run is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table_path(run.run_id, layer, table))
 
     def write(self, df: DataFrame, run_id: str, layer: str, table: str) -> DataFrame:
         """Write one table of an unpublished run and return it read back from storage.
