@@ -12,13 +12,14 @@ from shipflow.jobs.common import (
     duck_canonical_status,
     duck_parse_date,
     landings,
+    require_ids,
 )
 from shipflow.plans import audits, history, layers
 from shipflow.sources.store import new_job_dir
 
 
-def _bronze(spark: SparkSession, source_dir: str):
-    land = landings(spark, source_dir)
+def _bronze(spark: SparkSession, source_dir: str, *checked: str):
+    land = require_ids(landings(spark, source_dir), *checked)
     return (
         land,
         layers.bronze_shipments(land.shipments, RUN_TS),
@@ -40,12 +41,12 @@ def status_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_date_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, bronze, _, _ = _bronze(spark, source_dir)
+    _, bronze, _, _ = _bronze(spark, source_dir, "shipments")
     return audits.delivery_date_repairs(bronze)
 
 
 def weight_nullified_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, bronze, _, _ = _bronze(spark, source_dir)
+    _, bronze, _, _ = _bronze(spark, source_dir, "shipments")
     return audits.weight_nullified_rows(bronze)
 
 
@@ -54,7 +55,7 @@ def landing_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, bronze, carriers, warehouses = _bronze(spark, source_dir)
+    _, bronze, carriers, warehouses = _bronze(spark, source_dir, "shipments", "carriers", "warehouses")
     return audits.orphan_references(bronze, carriers, warehouses)
 
 
@@ -91,7 +92,7 @@ def late_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_carrier_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, bronze, carriers, _ = _bronze(spark, source_dir)
+    _, bronze, carriers, _ = _bronze(spark, source_dir, "shipments", "carriers")
     return audits.unmatched_carrier_names(carriers, bronze)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.jobs.common import CUTOFF_BATCH, RUN_TS, gold_sql_ctes, landings
+from shipflow.jobs.common import CUTOFF_BATCH, RUN_TS, gold_sql_ctes, landings, require_ids
 from shipflow.operators import merge
 from shipflow.plans import layers
 from shipflow.schemas import SHIPMENT_PAYLOAD
@@ -15,14 +15,14 @@ WAREHOUSE_CUTOFF_BATCH = 100
 
 
 def carriers_upsert_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    carriers = landings(spark, source_dir).carriers
+    carriers = require_ids(landings(spark, source_dir), "carriers").carriers
     target = layers.bronze_carriers(carriers.where(F.col("_batch") <= CUTOFF_BATCH))
     source = layers.bronze_carriers(carriers.where(F.col("_batch") > CUTOFF_BATCH))
     return merge.upsert_overwrite(target, source, ["carrier_id"], ["carrier_name"])
 
 
 def warehouses_insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouses = landings(spark, source_dir).warehouses
+    warehouses = require_ids(landings(spark, source_dir), "warehouses").warehouses
     target = layers.bronze_warehouses(warehouses.where(F.col("_batch") <= WAREHOUSE_CUTOFF_BATCH))
     later = warehouses.where(F.col("_batch") > WAREHOUSE_CUTOFF_BATCH)
     # Repeated source ids: the earliest landing of a new id decides its region.
@@ -31,7 +31,7 @@ def warehouses_insert_if_absent(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def warehouses_fill_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouses = landings(spark, source_dir).warehouses
+    warehouses = require_ids(landings(spark, source_dir), "warehouses").warehouses
     target = layers.bronze_warehouses(warehouses.where(F.col("_batch") == 1))
     later = warehouses.where(F.col("_batch") > 1)
     source = merge.latest_per_key(later, ["warehouse_id"], ["_batch", "_landed_at", "region"])
@@ -39,7 +39,7 @@ def warehouses_fill_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipment_state_replace(spark: SparkSession, source_dir: str) -> DataFrame:
-    shipments = landings(spark, source_dir).shipments
+    shipments = require_ids(landings(spark, source_dir), "shipments").shipments
     target = layers.bronze_shipments(shipments.where(F.col("_batch") <= CUTOFF_BATCH), RUN_TS).select(*SHIPMENT_PAYLOAD)
     source = layers.bronze_shipments(shipments.where(F.col("_batch") > CUTOFF_BATCH), RUN_TS).select(*SHIPMENT_PAYLOAD)
     return merge.replace_rows(target, source, ["shipment_id"])
