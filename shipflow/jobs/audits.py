@@ -62,11 +62,9 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined landing rows, written with the clean rows to separate folders and read back."""
     land = landings(spark, source_dir)
-    quarantined, clean = audits.quarantine_split(land.shipments, land.carriers, land.warehouses)
-    out = new_job_dir(spark, "quarantine")
-    quarantined.write.parquet(f"{out}/quarantine")
-    clean.write.parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = audits.quarantine_checked(land.shipments, land.carriers, land.warehouses)
+    quarantine, _ = audits.write_quarantine(checked, f"{new_job_dir(spark, 'quarantine')}/rows")
+    return spark.read.schema(checked.drop("outcome").schema).parquet(quarantine)
 
 
 def resend_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

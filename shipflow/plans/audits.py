@@ -157,15 +157,24 @@ def quarantine_reasons(flagged: DataFrame) -> Column:
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
-def quarantine_split(
+def quarantine_checked(
     shipment_landings: DataFrame, carrier_landings: DataFrame, warehouse_landings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows with their reasons, clean rows); together they are the input rows."""
+) -> DataFrame:
+    """Every landing row with its `reasons` (empty when clean) and its `outcome`:
+    "quarantine" when there is a reason, else "clean"."""
     flagged = with_known_flags(shipment_landings, carrier_landings, warehouse_landings)
     checked = flagged.select(*LANDING_COLUMNS, quarantine_reasons(flagged).alias("reasons"))
-    quarantined = checked.where(F.size("reasons") > 0)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    return quarantined, clean
+    return checked.withColumn("outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
+
+
+def write_quarantine(checked: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write quarantined and clean rows to separate folders in one pass over the input.
+
+    The rows are written once, partitioned by outcome, so the landing table is scanned and
+    checked a single time; returns the (quarantine, clean) folders.
+    """
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return f"{out_dir}/outcome=quarantine", f"{out_dir}/outcome=clean"
 
 
 def resend_conflicts(shipment_landings: DataFrame) -> DataFrame:

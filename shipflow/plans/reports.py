@@ -72,14 +72,13 @@ def default_page_filter(gold: DataFrame, today: date) -> ReportFilter:
 def kpi_summary_default_page(gold: DataFrame, today: date) -> DataFrame:
     """KPIs restricted to [min ship date, max ship date], as the page first shows them.
 
-    The bounds are scalar subqueries of the same plan, so the date filter needs no driver
-    round trip.
+    Every non-NULL ship date lies within the bounds by their definition, and when gold has no
+    ship date at all no row can match the fallback range either, so the range filter keeps
+    exactly the dated rows: one pass over gold, no bounds query first. `today` only matters
+    for the displayed range (see `default_page_filter`), not for the result.
     """
-    bounds = ship_date_bounds(gold, today)
-    low, high = bounds.select("min_s").scalar(), bounds.select("max_s").scalar()
-    in_range = gold.where(F.col("ship_date").between(low, high))
     aggs = kpi_aggregates()
-    return in_range.agg(*[aggs[c].alias(c) for c in KPI_COLUMNS])
+    return gold.where(F.col("ship_date").isNotNull()).agg(*[aggs[c].alias(c) for c in KPI_COLUMNS])
 
 
 def carrier_performance(gold: DataFrame, filters: ReportFilter | None = None) -> DataFrame:

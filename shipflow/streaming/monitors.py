@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from shipflow.functions.cleanse import safe_date
 from shipflow.operators.merge import latest_per_key
-from shipflow.plans.audits import LANDING_COLUMNS, is_late, quarantine_reasons, with_known_flags
-from shipflow.schemas import SHIPMENT_LANDING
+from shipflow.plans.audits import is_late, quarantine_checked
 from shipflow.streaming.batch_folders import BatchFolders, BatchMarkers
 
 
@@ -127,23 +126,24 @@ def run_quarantine(
     """Route each arriving landing row to the quarantine sink (with reasons) or the clean sink.
 
     Dimension ids come from static tables joined with a broadcast. Every micro-batch writes
-    both sinks into its own batch folders and then marks itself done, so a replay rewrites
-    the same folders and a finished batch is skipped.
+    its rows once, into `rows/batch_id=<n>/outcome=quarantine|clean`, and then marks itself
+    done, so a replay rewrites the same folder and a finished batch is skipped.
     """
-    flagged = with_known_flags(stream, carrier_landings, warehouse_landings)
-    checked = flagged.select(*LANDING_COLUMNS, quarantine_reasons(flagged).alias("reasons"))
-    quarantine = BatchFolders(spark, f"{out_dir}/quarantine", checked.schema)
-    clean = BatchFolders(spark, f"{out_dir}/clean", SHIPMENT_LANDING)
+    checked = quarantine_checked(stream, carrier_landings, warehouse_landings)
+    schema = checked.drop("outcome").schema
     markers = BatchMarkers(spark, f"{out_dir}/_done")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         if markers.done(batch_id):
             return
-        batch = batch.persist()
-        quarantine.write(batch.where(F.size("reasons") > 0), batch_id)
-        clean.write(batch.where(F.size("reasons") == 0).drop("reasons"), batch_id)
-        batch.unpersist()
+        # One write per trigger, partitioned by outcome; a replay overwrites the same folder.
+        batch.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/rows/batch_id={batch_id}")
         markers.mark(batch_id)
 
     _run(checked.writeStream.foreachBatch(route), f"{out_dir}/_checkpoint")
-    return quarantine.read().drop("batch_id")
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/rows/batch_id=*/outcome=quarantine")
+    except Exception as exc:  # no trigger quarantined anything
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)

@@ -137,6 +137,11 @@ class IncrementalRefresh:
         self.bronze.write(ships, batch_id)
         self.carriers.write(carriers, batch_id)
         self.warehouses.write(warehouses, batch_id)
+        updates.unpersist()
+        # Continue from the written files: the trigger's aggregation ran once, above.
+        ships = self.bronze.read_batch(batch_id)
+        carriers = self.carriers.read_batch(batch_id)
+        warehouses = self.warehouses.read_batch(batch_id)
 
         upto = batch_id + 1
         current_carriers = _current(self.carriers, ["carrier_id"], upto)
@@ -160,8 +165,8 @@ class IncrementalRefresh:
         run_ts = datetime.now().replace(microsecond=0)
         silver = layers.cleanse_shipments(affected.select(*SHIPMENT_PAYLOAD), current_carriers, run_ts, self.rules)
         warehouses_silver = current_warehouses.withColumn("copied_at", F.lit(run_ts).cast("timestamp_ntz"))
-        new_gold = layers.gold_rows(silver, warehouses_silver).persist()
-        self.gold.write(new_gold, batch_id)
+        self.gold.write(layers.gold_rows(silver, warehouses_silver), batch_id)
+        new_gold = self.gold.read_batch(batch_id)
 
         old_gold = _current(self.gold, ["shipment_id"], batch_id).join(
             new_gold.select("shipment_id"), "shipment_id", "left_semi"
@@ -169,8 +174,6 @@ class IncrementalRefresh:
         signed = new_gold.withColumn("_sign", F.lit(1)).unionByName(old_gold.withColumn("_sign", F.lit(-1)))
         delta = kpi_totals(signed, F.col("_sign"))
         self.kpi.write(delta.select(*[f.name for f in KPI_DELTA.fields]), batch_id)
-        new_gold.unpersist()
-        updates.unpersist()
         self.markers.mark(batch_id)
 
     def run(self, shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> None:
