@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
 from shipflow.operators.quality import require_non_null_keys
-from shipflow.plans.layers import bronze_carriers, canonical_carrier_dimension, gold_from_landings
+from shipflow.plans.layers import gold_from_landings
+from shipflow.plans.refresh import Preflight, preflight
 from shipflow.sources.landing import Landings, read_landings
 
 # The clock of the reproducible entry points: the run that follows the last landing run.
@@ -24,22 +25,17 @@ def landings(spark: SparkSession, source_dir: str) -> Landings:
 
 def checked_landings(
     spark: SparkSession, source_dir: str, rules=DEFAULT_CARRIER_RULES, check_names: bool = True
-) -> Landings:
+) -> tuple[Landings, Preflight]:
     """The landings, after the checks a refresh makes before publishing anything.
 
     A NULL shipment, carrier or warehouse id, or a carrier whose latest name is NULL, raises
-    KeyViolation. The checks are IS NULL filters pushed to the Parquet reader, answered mostly
-    from row-group statistics, so every job built on gold fails the same way a refresh would,
-    whichever columns the job happens to read.
+    KeyViolation, so every job built on gold fails the way a refresh would, whichever columns
+    the job happens to read. All checks run as one job (see `plans.refresh.preflight`).
     """
     land = read_landings(spark, source_dir)
-    require_non_null_keys(land.shipments, ["shipment_id"], "shipment landings")
-    require_non_null_keys(land.carriers, ["carrier_id"], "carrier landings")
-    require_non_null_keys(land.warehouses, ["warehouse_id"], "warehouse landings")
-    if check_names:
-        names = canonical_carrier_dimension(bronze_carriers(land.carriers), rules)
-        require_non_null_keys(names, ["carrier_name"], "canonical carrier names")
-    return land
+    checks = preflight(land, rules, check_names)
+    checks.raise_problems()
+    return land, checks
 
 
 KEYS = {
@@ -59,10 +55,18 @@ def require_ids(land: Landings, *tables: str) -> Landings:
 
 def gold(spark: SparkSession, source_dir: str, rules=DEFAULT_CARRIER_RULES, last_batch: int | None = None) -> DataFrame:
     """Gold as a full refresh over the source's landings produces it, as one lazy plan."""
-    land = checked_landings(spark, source_dir, rules)
+    land, checks = checked_landings(spark, source_dir, rules)
     if last_batch is not None:
         land = land.through_batch(last_batch)
-    return gold_from_landings(land.shipments, land.carriers, land.warehouses, RUN_TS, rules)
+    return gold_from_landings(
+        land.shipments,
+        land.carriers,
+        land.warehouses,
+        RUN_TS,
+        rules,
+        small_carriers=checks.small_carriers,
+        small_warehouses=checks.small_warehouses,
+    )
 
 
 # ---------------------------------------------------------------------------------------

@@ -208,16 +208,20 @@ def gold_from_landings(
     warehouse_landings: DataFrame,
     run_ts: datetime,
     rules: Rules = DEFAULT_CARRIER_RULES,
+    small_carriers: bool | None = None,
+    small_warehouses: bool | None = None,
 ) -> DataFrame:
     """Gold as a first full refresh produces it, as one lazy plan with no writes.
 
     Reports use this to read gold straight from the landings; the refresh job builds the same
     rows through written, published layer tables. Each dimension has at most as many rows as
     its landing table, so counting the landing tables (footer reads) proves whether the
-    dimensions can be broadcast.
+    dimensions can be broadcast; callers that counted them already pass the answers.
     """
-    small_carriers = rows_at_most(carrier_landings)
-    small_warehouses = rows_at_most(warehouse_landings)
+    if small_carriers is None:
+        small_carriers = rows_at_most(carrier_landings)
+    if small_warehouses is None:
+        small_warehouses = rows_at_most(warehouse_landings)
     b_carriers = bronze_carriers(carrier_landings)
     b_warehouses = bronze_warehouses(warehouse_landings)
     b_shipments = bronze_shipments(shipment_landings, run_ts)

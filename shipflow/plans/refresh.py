@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
-from shipflow.operators.joins import rows_at_most
-from shipflow.operators.quality import KeyViolation, require_non_null_keys
+from shipflow.operators.joins import MAX_BROADCAST_ROWS
+from shipflow.operators.quality import KeyViolation
 from shipflow.plans import layers
 from shipflow.sources.landing import Landings
 from shipflow.sources.store import LayerStore, PublishedRun, new_run_id
@@ -35,6 +36,57 @@ class RefreshResult:
     gold: DataFrame
 
 
+@dataclass(frozen=True)
+class Preflight:
+    """What a refresh must know before writing: which checks failed, and dimension sizes."""
+
+    problems: list[str]
+    carrier_rows: int
+    warehouse_rows: int
+
+    def raise_problems(self) -> None:
+        if self.problems:
+            raise KeyViolation("NULL key in " + ", ".join(sorted(self.problems)))
+
+    @property
+    def small_carriers(self) -> bool:
+        return self.carrier_rows <= MAX_BROADCAST_ROWS
+
+    @property
+    def small_warehouses(self) -> bool:
+        return self.warehouse_rows <= MAX_BROADCAST_ROWS
+
+
+def preflight(landings: Landings, rules: Rules = DEFAULT_CARRIER_RULES, check_names: bool = True) -> Preflight:
+    """All pre-write checks and dimension counts in one Spark job.
+
+    NULL ids in any landing table and, with `check_names`, carriers whose latest name is NULL
+    (a NULL key of the silver carrier table). Each IS NULL probe stops at its first hit and is
+    pushed to the Parquet reader, which skips row groups whose statistics show no NULLs.
+    """
+
+    def probe(df: DataFrame, condition, label: str) -> DataFrame:
+        return df.where(condition).limit(1).select(F.lit(label).alias("check"), F.lit(1).cast("long").alias("n"))
+
+    def count(df: DataFrame, label: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("check"), "n")
+
+    parts = [
+        probe(landings.shipments, F.col("shipment_id").isNull(), "shipment landings (shipment_id)"),
+        probe(landings.carriers, F.col("carrier_id").isNull(), "carrier landings (carrier_id)"),
+        probe(landings.warehouses, F.col("warehouse_id").isNull(), "warehouse landings (warehouse_id)"),
+        count(landings.carriers, "carrier rows"),
+        count(landings.warehouses, "warehouse rows"),
+    ]
+    if check_names:
+        known = landings.carriers.where(F.col("carrier_id").isNotNull())
+        names = layers.canonical_carrier_dimension(layers.bronze_carriers(known), rules)
+        parts.append(probe(names, F.col("carrier_name").isNull(), "canonical carrier names (carrier_name)"))
+    found = {row["check"]: row["n"] for row in reduce(DataFrame.unionByName, parts).collect()}
+    problems = [k for k in found if k not in ("carrier rows", "warehouse rows")]
+    return Preflight(problems, found.get("carrier rows", 0), found.get("warehouse rows", 0))
+
+
 def _rules_text(rules: Rules) -> str:
     return ";".join(f"{needle}={label}" for needle, label in rules)
 
@@ -60,22 +112,23 @@ def refresh(
     if previous is not None and run_ts <= previous.run_ts:
         raise RunClockError(f"run clock {run_ts} is not later than the last run's {previous.run_ts}")
 
-    # Checks before any write: pushed-down IS NULL filters, answered mostly from statistics.
-    require_non_null_keys(landings.shipments, ["shipment_id"], "shipment landings")
-    require_non_null_keys(landings.carriers, ["carrier_id"], "carrier landings")
-    require_non_null_keys(landings.warehouses, ["warehouse_id"], "warehouse landings")
+    # Every check before any write, in one job.
+    checks = preflight(landings, rules)
+    checks.raise_problems()
 
     def target(layer: str, table: str) -> DataFrame | None:
         return store.read(layer, table, previous) if previous is not None else None
 
     b_carriers_plan = layers.bronze_carriers(landings.carriers, target("bronze", "dim_carriers"))
-    canonical = layers.canonical_carrier_dimension(b_carriers_plan, rules)
-    if not canonical.where(F.col("carrier_name").isNull()).isEmpty():
-        raise KeyViolation("NULL canonical carrier name: a carrier's latest landed name is NULL")
+    if previous is not None:
+        # Names kept from earlier runs count too: the merged table is the silver key source.
+        canonical = layers.canonical_carrier_dimension(b_carriers_plan, rules)
+        if not canonical.where(F.col("carrier_name").isNull()).isEmpty():
+            raise KeyViolation("NULL key in canonical carrier names (carrier_name)")
 
     run_id = new_run_id()
-    small_carriers = rows_at_most(landings.carriers)
-    small_warehouses = rows_at_most(landings.warehouses)
+    small_carriers = checks.small_carriers
+    small_warehouses = checks.small_warehouses
 
     b_carriers = store.write(b_carriers_plan, run_id, "bronze", "dim_carriers")
     b_warehouses = store.write(
