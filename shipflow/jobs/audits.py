@@ -94,6 +94,11 @@ def unmatched_carrier_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unmatched_carrier_names(carriers, bronze)
 
 
+def warehouse_region_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouses landed with more than one region text, and those texts."""
+    return audits.warehouse_region_spellings(landings(spark, source_dir).warehouses)
+
+
 def sql_callable_cleansers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landing row cleansed through the SQL functions safe_date and canonical_status."""
     register_sql_functions(spark)
@@ -210,3 +215,7 @@ WHERE c.carrier_name IS NOT NULL AND NOT ({_RULE_MATCH}) GROUP BY c.carrier_name
 SQL_CALLABLE_CLEANSERS_SQL = f"""SELECT shipment_id, {duck_parse_date('ship_date')} AS ship_date,
   {duck_parse_date('delivery_date')} AS delivery_date, {duck_canonical_status('status')} AS status, _batch
 FROM shipment_landings"""
+WAREHOUSE_REGION_SPELLINGS_SQL = """SELECT warehouse_id, count(*) AS spellings,
+  list_sort(list(coalesce(region, '<NULL>'))) AS regions
+FROM (SELECT DISTINCT warehouse_id, region FROM warehouse_landings WHERE warehouse_id IS NOT NULL)
+GROUP BY warehouse_id HAVING count(*) > 1"""

@@ -23,6 +23,11 @@ def shipment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.shipment_status_history(landings(spark, source_dir).shipments)
 
 
+def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of canonical status transitions over every shipment's landing history."""
+    return history.status_transitions(history.shipment_status_history(landings(spark, source_dir).shipments))
+
+
 def shipment_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold changes between the refresh after the cut-off run and the refresh of all runs."""
     return history.change_feed(gold(spark, source_dir, last_batch=CUTOFF_BATCH), gold(spark, source_dir))
@@ -73,3 +78,6 @@ SELECT n.shipment_id, o.carrier_name AS old_carrier_name, n.carrier_name AS new_
 FROM new_gold n JOIN old_gold o ON n.shipment_id = o.shipment_id
 JOIN new_bronze_s b ON b.shipment_id = n.shipment_id
 WHERE b._batch <= {CUTOFF_BATCH} AND (o.carrier_name IS DISTINCT FROM n.carrier_name OR o.region IS DISTINCT FROM n.region)"""
+STATUS_TRANSITIONS_SQL = f"""WITH h AS ({SHIPMENT_STATUS_HISTORY_SQL}),
+t AS (SELECT lag(status) OVER (PARTITION BY shipment_id ORDER BY seq) AS from_status, status AS to_status FROM h)
+SELECT from_status, to_status, count(*) AS transitions FROM t WHERE from_status IS NOT NULL GROUP BY 1, 2"""

@@ -288,3 +288,20 @@ def unmatched_carrier_names(
     return joined.groupBy("carrier_name").agg(
         F.count(F.lit(1)).alias("carrier_ids"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("shipments")
     )
+
+
+def warehouse_region_spellings(warehouse_landings: DataFrame) -> DataFrame:
+    """Warehouses whose landed region texts disagree, with every spelling they landed with.
+
+    Regions are compared exactly (case and spaces count), NULL included as a spelling, so a
+    re-send with 'north' for 'North' or a region filled in later is listed for cleanup.
+    """
+    spellings = warehouse_landings.where(F.col("warehouse_id").isNotNull()).select("warehouse_id", "region").distinct()
+    return (
+        spellings.groupBy("warehouse_id")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.array_sort(F.collect_list(F.coalesce("region", F.lit("<NULL>")))).alias("regions"),
+        )
+        .where(F.col("spellings") > 1)
+    )

@@ -137,3 +137,17 @@ def dimension_change_propagation(
     return joined.where(changed).select(
         "shipment_id", "old_carrier_name", "new_carrier_name", "old_region", "new_region"
     )
+
+
+def status_transitions(status_history: DataFrame) -> DataFrame:
+    """How often a shipment's canonical status moved from one value to another.
+
+    Takes the output of `shipment_status_history`; consecutive entries of a shipment form a
+    transition, counted per (from_status, to_status). A feed that sends Delivered before
+    Pending, or flips between outcomes, shows up here.
+    """
+    order = Window.partitionBy("shipment_id").orderBy("seq")
+    steps = status_history.select(
+        F.lag("status").over(order).alias("from_status"), F.col("status").alias("to_status")
+    ).where(F.col("from_status").isNotNull())
+    return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
