@@ -57,6 +57,13 @@ def _current(log: BatchFolders, keys: list[str], before: int | None = None) -> D
     return latest_per_key(log.read(before), keys, ["batch_id"]).drop("batch_id")
 
 
+def _current_of(log: BatchFolders, ids: DataFrame, before: int | None = None) -> DataFrame:
+    """Current rows of the given shipment ids only: the log is narrowed to those ids (a
+    semi-join) before the newest row per id is picked, so only touched ids are shuffled."""
+    rows = log.read(before).join(ids.select("shipment_id").distinct(), "shipment_id", "left_semi")
+    return latest_per_key(rows, ["shipment_id"], ["batch_id"]).drop("batch_id")
+
+
 def _shipment_versions(stream: DataFrame) -> DataFrame:
     """Per shipment, the greatest version struct seen so far (stateful streaming aggregate)."""
     rows = guard_non_null_keys(stream, ["shipment_id"], "shipment landings")
@@ -149,17 +156,23 @@ class IncrementalRefresh:
         dims_changed = not (carriers.isEmpty() and warehouses.isEmpty())
         if dims_changed:
             # Facts of older shipments whose carrier or warehouse changed in this trigger are
-            # re-derived too, even when no new row of theirs arrived.
-            state = _current(self.bronze, ["shipment_id"], upto)
-            touched = reduce(
+            # re-derived too, even when no new row of theirs arrived. Candidates are ids with
+            # any logged version referencing a changed id; their current rows decide.
+            log = self.bronze.read(upto)
+            candidates = reduce(
                 DataFrame.unionByName,
                 [
                     ships.select("shipment_id"),
-                    state.join(carriers.select("carrier_id"), "carrier_id", "left_semi").select("shipment_id"),
-                    state.join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi").select("shipment_id"),
+                    log.join(carriers.select("carrier_id"), "carrier_id", "left_semi").select("shipment_id"),
+                    log.join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi").select("shipment_id"),
                 ],
-            ).distinct()
-            affected = state.join(touched, "shipment_id", "left_semi")
+            )
+            current = _current_of(self.bronze, candidates, upto)
+            changed_ref = current.join(carriers.select("carrier_id"), "carrier_id", "left_semi").unionByName(
+                current.join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi")
+            )
+            touched = ships.select("shipment_id").unionByName(changed_ref.select("shipment_id"))
+            affected = current.join(touched.distinct(), "shipment_id", "left_semi")
         else:
             affected = ships
         run_ts = datetime.now().replace(microsecond=0)
@@ -168,9 +181,7 @@ class IncrementalRefresh:
         self.gold.write(layers.gold_rows(silver, warehouses_silver), batch_id)
         new_gold = self.gold.read_batch(batch_id)
 
-        old_gold = _current(self.gold, ["shipment_id"], batch_id).join(
-            new_gold.select("shipment_id"), "shipment_id", "left_semi"
-        )
+        old_gold = _current_of(self.gold, new_gold, batch_id)
         signed = new_gold.withColumn("_sign", F.lit(1)).unionByName(old_gold.withColumn("_sign", F.lit(-1)))
         delta = kpi_totals(signed, F.col("_sign"))
         self.kpi.write(delta.select(*[f.name for f in KPI_DELTA.fields]), batch_id)
