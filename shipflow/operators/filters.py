@@ -49,10 +49,16 @@ def search_predicate(text: str | None, column: str = "shipment_id") -> Column:
 
 
 def apply_filters(df: DataFrame, f: ReportFilter | None, with_search: bool = False) -> DataFrame:
-    """Rows passing the filter (and the id search when `with_search`)."""
+    """Rows passing the filter (and the id search when `with_search`).
+
+    On a gold snapshot partitioned by `ship_month`, the ship-date range is also stated on the
+    partition column, so only the months in range are read.
+    """
     if f is None:
         return df
     cond = filter_predicate(f)
+    if "ship_month" in df.columns and f.ship_from is not None and f.ship_to is not None:
+        cond = cond & F.col("ship_month").between(F.trunc(F.lit(f.ship_from), "month"), F.trunc(F.lit(f.ship_to), "month"))
     if with_search:
         cond = cond & search_predicate(f.search)
     return df.where(cond)

@@ -5,6 +5,7 @@ import io
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shipflow.operators.filters import ReportFilter
 from shipflow.operators.quality import KeyViolation
@@ -160,3 +161,24 @@ def test_plan_uses_no_python_and_broadcasts_dimensions(spark):
     plan = printed.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_reports_on_a_published_snapshot_prune_months_and_push_filters(spark, tmp_path):
+    from shipflow.jobs.pipeline import PARTITIONED_GOLD
+    from shipflow.sources.store import publish_snapshot, read_snapshot
+
+    land = _landings(spark)
+    gold = gold_from_landings(land.shipments, land.carriers, land.warehouses, RUN1)
+    root = str(tmp_path / "snapshots")
+    publish_snapshot(gold.withColumn("ship_month", F.trunc("ship_date", "month")), root, "ship_month")
+    snapshot = read_snapshot(spark, root, PARTITIONED_GOLD)
+    page = ReportFilter(region="North", ship_from=date(2026, 3, 1), ship_to=date(2026, 3, 3))
+    result = reports.kpi_summary(snapshot, page)
+    assert tuple(result.first()) == tuple(reports.kpi_summary(gold, page).first())
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        result.explain()
+    plan = printed.getvalue()
+    assert "PartitionFilters: [isnotnull(ship_month" in plan
+    assert "PushedFilters: [IsNotNull(region), IsNotNull(ship_date), EqualTo(region,North)" in plan
+    assert "ReadSchema: struct<ship_date:date,delivery_date:date,status:string,weight:double,region:string>" in plan
