@@ -99,13 +99,18 @@ def refresh(
     rules: Rules = DEFAULT_CARRIER_RULES,
     last_batch: int | None = None,
     rebuild: bool = False,
+    complete_landings: bool = True,
 ) -> RefreshResult:
     """Rebuild bronze, silver and gold from all landed rows and publish them together.
 
     Each layer is merged into the previous published run's table (nothing is ever deleted).
-    With `rebuild`, silver and gold are rebuilt from bronze instead of merged, which is how a
-    rule change is backfilled over the whole history. Raises before writing anything when a
-    merge key or a canonical carrier name is NULL, or when `run_ts` does not move forward.
+    With `complete_landings` (the landings hold every row ever landed, as append-only raw
+    tables do), every earlier shipment is re-derived and restamped by this run anyway, so the
+    three fact tables are written without joining the previous ones: a run costs one shuffle
+    of the landings, not three more of the previous layers. Dimension tables, which are small,
+    are always merged. With `rebuild`, silver carriers are rebuilt instead of merged too, which
+    is how a rule change is backfilled over the whole history. Raises before writing anything
+    when a merge key or a canonical carrier name is NULL, or when `run_ts` does not move forward.
     """
     store.declare()
     previous = store.latest()
@@ -137,8 +142,11 @@ def refresh(
         "bronze",
         "dim_warehouses",
     )
+    def fact_target(layer: str, table: str) -> DataFrame | None:
+        return None if complete_landings or rebuild else target(layer, table)
+
     b_shipments = store.write(
-        layers.bronze_shipments(landings.shipments, run_ts, target("bronze", "fact_shipments")),
+        layers.bronze_shipments(landings.shipments, run_ts, fact_target("bronze", "fact_shipments")),
         run_id,
         "bronze",
         "fact_shipments",
@@ -161,7 +169,7 @@ def refresh(
             b_shipments,
             b_carriers,
             run_ts,
-            target("silver", "fact_shipments") if merge_silver else None,
+            fact_target("silver", "fact_shipments"),
             rules,
             small_carriers=small_carriers,
         ),
@@ -173,7 +181,7 @@ def refresh(
         layers.gold_shipments(
             s_shipments,
             s_warehouses,
-            target("gold", "obt_shipments") if merge_silver else None,
+            fact_target("gold", "obt_shipments"),
             small_warehouses=small_warehouses,
         ),
         run_id,

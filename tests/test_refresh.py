@@ -182,3 +182,16 @@ def test_reports_on_a_published_snapshot_prune_months_and_push_filters(spark, tm
     assert "PartitionFilters: [isnotnull(ship_month" in plan
     assert "PushedFilters: [IsNotNull(region), IsNotNull(ship_date), EqualTo(region,North)" in plan
     assert "ReadSchema: struct<ship_date:date,delivery_date:date,status:string,weight:double,region:string>" in plan
+
+
+def test_merging_previous_fact_tables_gives_the_same_layers(spark, tmp_path):
+    later = datetime(2026, 3, 6, 18, 0)
+    resent = SHIPMENTS + [("S2", "O2", "CR-002", "WH-01", "2026-03-02", "2026-03-07", "DELIVERED", 20.0, 2, later)]
+    land = _landings(spark, shipments=resent)
+    results = []
+    for complete in (True, False):
+        store = LayerStore(spark, str(tmp_path / f"store-{complete}"))
+        refresh(spark, land.through_batch(1), store, RUN1, complete_landings=complete)
+        refresh(spark, land, store, later, complete_landings=complete)
+        results.append(_gold_map(store.read("gold", "obt_shipments")))
+    assert results[0] == results[1]
