@@ -29,7 +29,7 @@ from shipflow import schemas
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
 from shipflow.functions.metrics import TOTAL_COLUMNS, kpi_totals, kpis_from_totals
 from shipflow.operators.merge import latest_per_key
-from shipflow.operators.quality import guard_non_null_keys
+from shipflow.operators.quality import KeyViolation
 from shipflow.plans import layers
 from shipflow.schemas import SHIPMENT_PAYLOAD
 from shipflow.streaming.batch_folders import BatchFolders, BatchMarkers
@@ -66,9 +66,17 @@ def _current_of(log: BatchFolders, ids: DataFrame, before: int | None = None) ->
 
 def _shipment_versions(stream: DataFrame) -> DataFrame:
     """Per shipment, the greatest version struct seen so far (stateful streaming aggregate)."""
-    rows = guard_non_null_keys(stream, ["shipment_id"], "shipment landings")
     version = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
-    return rows.groupBy("shipment_id").agg(F.max(version).alias("v"))
+    return stream.groupBy("shipment_id").agg(F.max(version).alias("v"))
+
+
+def _refuse_null_keys(updates: DataFrame, key: str, what: str) -> None:
+    """A NULL id reaches the aggregate as one NULL-key group; refuse the trigger before writing.
+
+    Checking the trigger's aggregated output costs one row per touched key, not one per
+    landing row."""
+    if not updates.where(F.col(key).isNull()).isEmpty():
+        raise KeyViolation(f"NULL key in {what}")
 
 
 def _flatten_shipments(versions: DataFrame) -> DataFrame:
@@ -86,6 +94,7 @@ def run_bronze_upsert(spark: SparkSession, shipments: DataFrame, out_dir: str) -
     def apply(batch: DataFrame, batch_id: int) -> None:
         if markers.done(batch_id):
             return
+        _refuse_null_keys(batch, "shipment_id", "shipment landings")
         log.write(_flatten_shipments(batch), batch_id)
         markers.mark(batch_id)
 
@@ -95,14 +104,12 @@ def run_bronze_upsert(spark: SparkSession, shipments: DataFrame, out_dir: str) -
 
 def _envelope(shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The three landing streams as one stream of (kind, key, version fields)."""
-    s = guard_non_null_keys(shipments, ["shipment_id"], "shipment landings").select(
-        F.lit("shipment").alias("kind"), F.col("shipment_id").alias("key"), *_VERSION_FIELDS
-    )
-    c = guard_non_null_keys(carriers, ["carrier_id"], "carrier landings").select(
+    s = shipments.select(F.lit("shipment").alias("kind"), F.col("shipment_id").alias("key"), *_VERSION_FIELDS)
+    c = carriers.select(
         F.lit("carrier").alias("kind"), F.col("carrier_id").alias("key"), "_batch", "_landed_at",
         F.col("carrier_name").alias("name"),
     )
-    w = guard_non_null_keys(warehouses, ["warehouse_id"], "warehouse landings").select(
+    w = warehouses.select(
         F.lit("warehouse").alias("kind"), F.col("warehouse_id").alias("key"), "_batch", "_landed_at", "region"
     )
     return s.unionByName(c, allowMissingColumns=True).unionByName(w, allowMissingColumns=True)
@@ -134,6 +141,7 @@ class IncrementalRefresh:
         if self.markers.done(batch_id):
             return
         updates = updates.persist()
+        _refuse_null_keys(updates, "key", "landings (shipment, carrier or warehouse id)")
         ships = _flatten_shipments(updates.where(F.col("kind") == "shipment").withColumnRenamed("key", "shipment_id"))
         carriers = updates.where(F.col("kind") == "carrier").select(
             F.col("key").alias("carrier_id"), F.col("v.name").alias("carrier_name")
