@@ -51,3 +51,15 @@ def test_only_new_dimension_ids_are_kept(spark):
     assert sorted((r.carrier_id or "", r.carrier_name) for r in kept.collect()) == [
         ("", "x"), ("CR-002", "UPS"), ("CR-002", "UPS"),
     ]
+
+
+def test_bounded_results_for_callers(spark):
+    import pytest
+
+    from shipflow.sources.client import ResultTooLarge, preview, to_pandas
+
+    df = spark.range(50).withColumnRenamed("id", "n")
+    assert list(preview(df, 3, ["n"])["n"]) == [0, 1, 2]
+    assert len(to_pandas(df, 50)) == 50
+    with pytest.raises(ResultTooLarge):
+        to_pandas(df, 49)
