@@ -17,6 +17,7 @@ from shipflow.operators import merge
 from shipflow.operators.quality import KeyViolation, key_violations, orphan_rows, require_non_null_keys
 
 D = date(2026, 3, 5)
+# The texts below are made up for the test: good spellings and deliberately broken ones.
 DATE_CASES = [
     ("2026-03-05", D), ("2026-3-5", D), ("2026/03/05", D), ("20260305", D), ("03-05-2026", D),
     ("03/05/2026", D), ("2026-03-05 10:00:00", D), ("  2026-03-05  ", D), (" 03/05/2026 ", D),
@@ -46,6 +47,7 @@ def test_sql_functions_equal_column_rules(spark):
     assert [tuple(r) for r in rows] == [tuple(r) for r in want]
 
 
+# Made-up carrier names for the test, some deliberately garbled.
 CARRIER_CASES = [
     ("Fedex Express - ERR", "FedEx"), ("AmazonLogistics##", "Amazon"), ("UPS_Deliv_Fail", "UPS"),
     ("USPS_MESS", "USPS"), ("U.S. Postal Service?", "U.S. Postal Service?"), ("FedEx via DHL", "DHL"),
@@ -65,6 +67,7 @@ def test_canonical_carrier_rules_are_a_parameter(spark):
     assert [r[0] for r in df.select(canonical_carrier("name", rules)).collect()] == ["Northwind Group", "DHL"]
 
 
+# Made-up status texts for the test, including junk.
 STATUS_CASES = [
     ("DELIVERED", "Delivered"), ("DELIV@RED", "Delivered"), ("del", "Delivered"), ("Delayed", "Delivered"),
     ("PENDING", "Pending"), ("PNDG_ERR", "Pending"), ("IN_TRANSIT_ERROR", "Pending"), ("Invalid", "Pending"),
