@@ -47,9 +47,15 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return _one_per_key(df, keys, order, descending=False)
 
 
+def ntz_literal(ts: datetime) -> Column:
+    """A timestamp-without-time-zone literal. Built from text, so neither the Python process's
+    nor the session's time zone can shift it."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def stamp_load_time(df: DataFrame, run_ts: datetime, column: str = "copied_at") -> DataFrame:
     """Add the run's clock as a literal column; one value for the whole run."""
-    return df.withColumn(column, F.lit(run_ts).cast("timestamp_ntz"))
+    return df.withColumn(column, ntz_literal(run_ts))
 
 
 def _joined(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,5 +158,5 @@ def rows_after_high_water(
     The mark falls back to `floor` when nothing was loaded; NULL stamps never qualify. The mark
     is a scalar subquery, so it stays one plan and shows up as a pushed-down scan filter.
     """
-    mark = loaded.select(F.coalesce(F.max(column), F.lit(floor).cast("timestamp_ntz"))).scalar()
+    mark = loaded.select(F.coalesce(F.max(column), ntz_literal(floor))).scalar()
     return source.where(F.col(column) > mark)

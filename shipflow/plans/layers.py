@@ -195,7 +195,7 @@ def gold_shipments(
     """Gold: silver rows newer than gold's high-water mark, widened, replacing rows by id."""
     if target is None:
         # An empty gold has the epoch as its mark: every stamped silver row qualifies.
-        taken = silver_shipments_df.where(F.col("copied_at") > F.lit(merge.EPOCH).cast("timestamp_ntz"))
+        taken = silver_shipments_df.where(F.col("copied_at") > merge.ntz_literal(merge.EPOCH))
         return gold_rows(taken, silver_warehouses_df, small_warehouses)
     taken = merge.rows_after_high_water(silver_shipments_df, target, "copied_at")
     widened = gold_rows(taken, silver_warehouses_df, small_warehouses)

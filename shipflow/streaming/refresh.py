@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 from shipflow import schemas
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
 from shipflow.functions.metrics import TOTAL_COLUMNS, kpi_totals, kpis_from_totals
-from shipflow.operators.merge import latest_per_key
+from shipflow.operators.merge import latest_per_key, stamp_load_time
 from shipflow.operators.quality import KeyViolation
 from shipflow.plans import layers
 from shipflow.schemas import SHIPMENT_PAYLOAD
@@ -185,7 +185,7 @@ class IncrementalRefresh:
             affected = ships
         run_ts = datetime.now().replace(microsecond=0)
         silver = layers.cleanse_shipments(affected.select(*SHIPMENT_PAYLOAD), current_carriers, run_ts, self.rules)
-        warehouses_silver = current_warehouses.withColumn("copied_at", F.lit(run_ts).cast("timestamp_ntz"))
+        warehouses_silver = stamp_load_time(current_warehouses, run_ts)
         self.gold.write(layers.gold_rows(silver, warehouses_silver), batch_id)
         new_gold = self.gold.read_batch(batch_id)
 
