@@ -195,3 +195,16 @@ def test_merging_previous_fact_tables_gives_the_same_layers(spark, tmp_path):
         refresh(spark, land, store, later, complete_landings=complete)
         results.append(_gold_map(store.read("gold", "obt_shipments")))
     assert results[0] == results[1]
+
+
+def test_run_clock_does_not_depend_on_the_session_time_zone(spark):
+    land = _landings(spark)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            gold = gold_from_landings(land.shipments, land.carriers, land.warehouses, RUN1)
+            assert {r.copied_at for r in gold.collect()} == {RUN1}
+            assert _gold_map(gold) == GOLD
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
