@@ -237,13 +237,20 @@ def landing_column_profile(landings: DataFrame) -> DataFrame:
     every distinct count is one partial-aggregated shuffle instead of one pass per column.
     """
     string_cols = {f.name for f in landings.schema.fields if f.dataType.simpleString() == "string"}
+    float_cols = {f.name for f in landings.schema.fields if f.dataType.simpleString() in ("double", "float")}
+
+    def as_text(c: str) -> Column:
+        # Values are compared as text; -0.0 and 0.0 are one value, as in numeric grouping.
+        value = F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in float_cols else F.col(c)
+        return value.cast("string")
+
     cells = landings.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"),
+                        as_text(c).alias("value"),
                         (F.length(c) if c in string_cols else F.lit(None).cast("int")).alias("len"),
                     )
                     for c in landings.columns

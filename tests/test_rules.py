@@ -151,3 +151,11 @@ def test_key_checks(spark):
         require_non_null_keys(df, ["k"], "test rows")
     parent = spark.createDataFrame([("a",)], "k string")
     assert [r.k for r in orphan_rows(df, parent, "k").collect()] == ["b"]
+
+
+def test_column_profile_counts_negative_zero_once(spark):
+    from shipflow.plans.audits import landing_column_profile
+
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "bb"), (None, None), (1.5, "a")], "w double, s string")
+    got = {r.column_name: tuple(r)[1:] for r in landing_column_profile(df).collect()}
+    assert got == {"w": (1, 2, None, None), "s": (1, 2, 1, 2)}
