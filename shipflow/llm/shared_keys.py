@@ -46,6 +46,7 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
 
 def _send(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(keys, kind="stable")  # documents come in ascending order, so each key's first is its smallest
+    own = keys, docs, places
     keys, docs, places = keys[order], docs[order], places[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
@@ -53,11 +54,15 @@ def _send(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int)
     size = np.diff(np.append(first, len(keys)))
     met = np.repeat(size > 1, size)
     firsts, first_places = np.repeat(docs[first], size), np.repeat(places[first], size)
-    bucket = ((keys[first] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    bounds = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    # Within a bucket postings go in the order of documents, which packs better than the order of keys.
+    mine = np.sort(order[first])
+    bucket = (((own[0][mine] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.uint32)
+    mine, bucket = mine[np.argsort(bucket, kind="stable")], np.sort(bucket)
+    bounds = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint32))
+    sent = [own[0][mine].view(np.int64), own[1][mine], own[2][mine]]
     spread = np.linspace(0, int(met.sum()), buckets + 1).astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(buckets, dtype=np.int32)), lists(keys[first].view(np.int64), bounds), lists(docs[first], bounds), lists(places[first], bounds), lists(docs[met], spread), lists(places[met], spread), lists(firsts[met], spread), lists(first_places[met], spread)],
+        [pa.array(np.arange(buckets, dtype=np.int32)), *(lists(x, bounds) for x in sent), lists(docs[met], spread), lists(places[met], spread), lists(firsts[met], spread), lists(first_places[met], spread)],
         ["bucket", "keys", "docs", "places", "met_docs", "met_places", "met_firsts", "met_first_places"],
     )
 

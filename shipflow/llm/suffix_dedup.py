@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from .shared_keys import bucket_count, flat, lists, shared_keys
 from .words import documents_of, mix
 
-#: Bytes of the hashed pieces, and the depth of the multikey quicksort.
-PIECE = SHALLOW = 16
+#: Bytes of the hashed pieces.
+PIECE = 12
+#: The depth of the multikey quicksort.
+SHALLOW = 16
 #: Bytes of text that a task gathers before it sends them on.
 BLOCK = 16_000_000
 
-_SENT = "bucket int, docs array<bigint>, starts array<int>, stretches array<binary>, met_docs array<bigint>, met_starts array<int>, met_ends array<int>"
+_SENT = "bucket int, docs array<bigint>, starts array<int>, sizes array<int>, stretches binary, met_docs array<bigint>, met_starts array<int>, met_ends array<int>"
 
 
 def _digits(data: bytes) -> np.ndarray:
@@ -38,7 +40,7 @@ def stretches_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     digits = _digits(data)
-    least = mix(digits[:-8] * np.uint64(0x9E3779B97F4A7C15) + digits[8:])
+    least = mix(digits[: 8 - PIECE] * np.uint64(0x9E3779B97F4A7C15) + digits[PIECE - 8 :])
     span, wanted = 1, length - PIECE + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -81,10 +83,12 @@ def equal_suffixes(data: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
         for place in reversed(places):
             own = digits[starts[open_] + place]
             differs = own ^ digits[starts[leader] + place]
+            found = np.flatnonzero(differs)
+            own, differs = own[found], differs[found]
             for i in reversed(range(8)):
                 here = (differs >> np.uint64(56 - 8 * i)) & np.uint64(255) > 0
-                branch[here] = place + i
-                byte[here] = (own[here] >> np.uint64(56 - 8 * i)) & np.uint64(255)
+                branch[found[here]] = place + i
+                byte[found[here]] = (own[here] >> np.uint64(56 - 8 * i)) & np.uint64(255)
         same = branch == depth
         group[open_[same]] = group[leader[same]] + len(starts) * 4 + count  # a leaf: these agree throughout
         open_, branch, byte = open_[~same], branch[~same], byte[~same]
@@ -93,6 +97,31 @@ def equal_suffixes(data: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
     return group
 
 
+class _Stretches:
+    """The smallest document that holds each stretch, and where. Equal stretches of later documents are settled at once."""
+
+    def __init__(self):
+        self.first: dict[tuple[int, bytes], tuple[int, list[int]]] = {}
+        self.met: list[tuple[int, int, int]] = []
+
+    def add(self, stretch: tuple[int, bytes], doc: int, start: int) -> None:
+        first, places = self.first.setdefault(stretch, (doc, []))
+        if first == doc:
+            places.append(start)
+            return
+        later, removed = (doc, [start]) if first < doc else (first, places)
+        self.met += [(later, x, x + len(stretch[1])) for x in removed]
+        if first > doc:
+            self.first[stretch] = doc, [start]
+
+    def rows(self) -> list[tuple[int, int, tuple[int, bytes]]]:
+        return [(doc, start, stretch) for stretch, (doc, starts) in self.first.items() for start in starts]
+
+    def settled(self) -> np.ndarray:
+        """Rows of documents, starts and ends."""
+        return np.array(self.met, np.int64).reshape(-1, 3).T
+
+
 def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """(doc_id, text, spans): per row of `documents`, the bytes that lie in a repeated string of `length` bytes.
 
@@ -105,27 +134,23 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     shared = shared_keys(texts, lambda data: stretches_of(data, length), buckets).groupBy("doc_id").agg(F.collect_set("place").alias("wanted"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, bytes], tuple[int, list[int]]] = {}  # the smallest document with a stretch, and its starts there
-        met: list[tuple[int, int, int]] = []
+        held = _Stretches()
         size = 0
 
         def block() -> pa.RecordBatch:
-            nonlocal size
-            rows = [(doc, start, stretch) for stretch, (doc, starts) in held.items() for start in starts]
+            rows, met = held.rows(), held.settled()
             keys = np.array([key for _, _, (key, _) in rows], np.uint64)
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             docs, starts = np.array([r[:2] for r in rows], np.int64)[order].T
-            spread = np.linspace(0, len(met), buckets + 1).astype(np.int64)
-            met_docs, met_starts, met_ends = np.array(met, np.int64).reshape(-1, 3).T
-            offsets = pa.array(bounds, pa.int32())
-            row = [pa.array(np.arange(buckets, dtype=np.int32)), lists(docs, bounds), lists(starts.astype(np.int32), bounds), pa.ListArray.from_arrays(offsets, pa.array([rows[i][2][1] for i in order], pa.binary()))]
-            row += [lists(met_docs, spread), lists(met_starts.astype(np.int32), spread), lists(met_ends.astype(np.int32), spread)]
-            held.clear()
-            met.clear()
-            size = 0
-            return pa.RecordBatch.from_arrays(row, ["bucket", "docs", "starts", "stretches", "met_docs", "met_starts", "met_ends"])
+            spread = np.linspace(0, met.shape[1], buckets + 1).astype(np.int64)
+            parts = [rows[i][2][1] for i in order]
+            sizes = np.array([len(x) for x in parts], np.int32)
+            packed = [pa.compress(b"".join(parts[a:b]), "zstd", asbytes=True) for a, b in zip(bounds[:-1], bounds[1:])]
+            row = [pa.array(np.arange(buckets, dtype=np.int32)), lists(docs, bounds), lists(starts.astype(np.int32), bounds), lists(sizes, bounds), pa.array(packed, pa.binary())]
+            row += [lists(met[0], spread), lists(met[1].astype(np.int32), spread), lists(met[2].astype(np.int32), spread)]
+            return pa.RecordBatch.from_arrays(row, ["bucket", "docs", "starts", "sizes", "stretches", "met_docs", "met_starts", "met_ends"])
 
         for batch in batches:
             rows = sorted((x for x in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)) if x[2].is_valid), key=lambda x: x[0])
@@ -135,24 +160,24 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 ends = np.append(starts[1:], len(data) - length + 1) + length - 1
                 for i in np.searchsorted(starts, np.sort(wanted.values.to_numpy())).tolist():
                     start, end = int(starts[i]), int(ends[i])
-                    stretch = int(keys[i]), data[start:end]
-                    first, places = held.setdefault(stretch, (doc, []))
-                    if first == doc:
-                        places.append(start)
-                    else:  # the same stretch in two documents of this block settles it for the later one
-                        later, removed = (doc, [start]) if first < doc else (first, places)
-                        met += [(later, x, x + end - start) for x in removed]
-                        if first > doc:
-                            held[stretch] = doc, [start]
+                    held.add((int(keys[i]), data[start:end]), doc, start)
                     size += end - start
                 if size > BLOCK:
                     yield block()
-        if held:
+                    held, size = _Stretches(), 0
+        if size:
             yield block()
 
     def sort(table: pa.Table) -> pa.Table:
-        docs, starts = flat(table["docs"]), flat(table["starts"]).astype(np.int64)
-        parts = [x for chunk in table["stretches"].chunks for x in chunk.flatten().to_pylist()]
+        held = _Stretches()
+        for docs, starts, sizes, packed in zip(*(table[name] for name in ("docs", "starts", "sizes", "stretches"))):
+            ends = np.cumsum(sizes.values.to_numpy(), dtype=np.int64).tolist()
+            data = pa.decompress(packed.as_py(), ends[-1], "zstd", asbytes=True) if ends else b""
+            for doc, start, begin, end in zip(docs.as_py(), starts.as_py(), [0, *ends], ends):
+                held.add((0, data[begin:end]), doc, start)
+        rows, met = held.rows(), held.settled()
+        docs, starts = np.array([r[:2] for r in rows], np.int64).reshape(-1, 2).T
+        parts = [r[2][1] for r in rows]
         sizes = np.array([len(x) for x in parts], np.int64)
         count = sizes - length + 1
         within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
@@ -167,7 +192,7 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         new = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(place) > length)])[: len(doc)])
         last = np.append(new[1:], len(doc))[: len(new)] - 1
         columns = (doc[new], place[new], place[last] + length)
-        return pa.table({name: np.concatenate([flat(table[f"met_{kind}"]), column]).astype(np.int64) for name, kind, column in zip(("doc_id", "start", "end"), ("docs", "starts", "ends"), columns)})
+        return pa.table({name: np.concatenate([flat(table[f"met_{kind}"]), settled, column]).astype(np.int64) for name, kind, settled, column in zip(("doc_id", "start", "end"), ("docs", "starts", "ends"), met, columns)})
 
     found = (
         texts.join(shared, "doc_id", "left")
