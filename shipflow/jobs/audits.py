@@ -63,8 +63,10 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined landing rows, written with the clean rows to separate folders and read back."""
     land = landings(spark, source_dir)
     checked = audits.quarantine_checked(land.shipments, land.carriers, land.warehouses)
-    quarantine, _ = audits.write_quarantine(checked, f"{new_job_dir(spark, 'quarantine')}/rows")
-    return spark.read.schema(checked.drop("outcome").schema).parquet(quarantine)
+    rows = f"{new_job_dir(spark, 'quarantine')}/rows"
+    audits.write_quarantine(checked, rows)
+    # Read by outcome, as a clean feed leaves no quarantine folder.
+    return spark.read.schema(checked.schema).parquet(rows).where("outcome = 'quarantine'").drop("outcome")
 
 
 def resend_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

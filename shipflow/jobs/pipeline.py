@@ -1,4 +1,4 @@
-"""Refresh jobs: full refresh, scheduled refresh, rule backfill, publication and layer checks.
+"""Refresh jobs: full refresh, rule backfill, publication and layer checks.
 
 Each job writes into a fresh folder under the session's work root (spark.checkpoint.dir) and
 returns its result read back from storage.
@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
 from shipflow.jobs.common import GOLD_SQL, GOLD_SQL_CTES, RUN_TS, duck_canonical_carrier, gold_sql_ctes, landings
-from shipflow.plans.refresh import refresh, scheduled_refresh as run_schedule
+from shipflow.plans.refresh import refresh
 from shipflow.schemas import GOLD_SHIPMENTS, LAYER_TABLES
 from shipflow.sources.store import LayerStore, new_job_dir, publish_snapshot, read_snapshot
 
@@ -38,23 +38,6 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("gold", "obt_shipments")
 
 
-def scheduled_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold after the twelve-hourly schedule has caught up with every landing run.
-
-    The schedule is stopped after run 400 and restarted; the restart resumes with the first
-    unpublished run.
-    """
-    land = landings(spark, source_dir)
-    last_batch = reduce(
-        max,
-        [df.agg(F.max("_batch")).first()[0] or 0 for df in (land.shipments, land.carriers, land.warehouses)],
-    )
-    store = LayerStore(spark, new_job_dir(spark, "scheduled_refresh"))
-    run_schedule(spark, land, store, FIRST_RUN, RUN_INTERVAL, min(400, last_batch))
-    run_schedule(spark, land, store, FIRST_RUN, RUN_INTERVAL, last_batch)
-    return store.read("gold", "obt_shipments")
-
-
 def recleanse_with_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rebuilt over the whole history with two carrier rules added ahead of the others."""
     store = LayerStore(spark, new_job_dir(spark, "recleanse_with_rules"))
@@ -118,7 +101,6 @@ _LAST_RUN_TS = (
     "FROM shipment_landings UNION ALL SELECT max(_batch) FROM carrier_landings UNION ALL "
     "SELECT max(_batch) FROM warehouse_landings)) - 1))"
 )
-SCHEDULED_REFRESH_SQL = f"WITH {gold_sql_ctes(run_ts_sql=_LAST_RUN_TS)} SELECT * FROM gold"
 RECLEANSE_WITH_RULES_SQL = f"WITH {gold_sql_ctes(rules=BACKFILL_RULES)} SELECT * FROM gold"
 PUBLISH_GOLD_PARTITIONED_SQL = (
     f"WITH {GOLD_SQL_CTES} SELECT *, CAST(date_trunc('month', ship_date) AS DATE) AS ship_month FROM gold"

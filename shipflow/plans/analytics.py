@@ -84,6 +84,13 @@ def stratified_sample(gold: DataFrame, stratum: str, rate: float, seed: int, key
     return drawn.join(chosen, key, "left_semi").drop("_draw")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys where NULL equals NULL, so shipments without a region keep their history."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    matches = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, matches, "left").drop(*(f"_right_{k}" for k in keys))
+
+
 def daily_volume_forecast(gold: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
     """Shipments per region for each of the next `horizon_days` days after the last ship date.
 
@@ -101,7 +108,7 @@ def daily_volume_forecast(gold: DataFrame, horizon_days: int = 14, history_weeks
     grid = regions.select(
         "region", F.explode(F.sequence(F.date_sub(last_day, window_days - 1), last_day)).alias("ship_date")
     )
-    filled = grid.join(daily, ["region", "ship_date"], "left").fillna(0, ["shipments"])
+    filled = _join_null_safe(grid, daily, ["region", "ship_date"]).fillna(0, ["shipments"])
     recent = F.datediff(last_day, F.col("ship_date")) < 28
     per_region = filled.groupBy("region").agg(
         (F.sum(F.when(recent, F.col("shipments")).otherwise(0)) / 4.0).alias("_recent_week"),
@@ -115,8 +122,7 @@ def daily_volume_forecast(gold: DataFrame, horizon_days: int = 14, history_weeks
     ).withColumn("_dow", F.dayofweek("forecast_date"))
     trend = F.when(F.col("_avg_week") > 0, F.col("_recent_week") / F.col("_avg_week")).otherwise(F.lit(1.0))
     return (
-        plan.join(by_weekday, ["region", "_dow"], "left")
-        .join(per_region, "region", "left")
+        _join_null_safe(_join_null_safe(plan, by_weekday, ["region", "_dow"]), per_region, ["region"])
         .select(
             "region",
             "forecast_date",

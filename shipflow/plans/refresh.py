@@ -99,16 +99,13 @@ def refresh(
     rules: Rules = DEFAULT_CARRIER_RULES,
     last_batch: int | None = None,
     rebuild: bool = False,
-    complete_landings: bool = True,
 ) -> RefreshResult:
-    """Rebuild bronze, silver and gold from all landed rows and publish them together.
-
-    Each layer is merged into the previous published run's table (nothing is ever deleted).
-    With `complete_landings` (the landings hold every row ever landed, as append-only raw
-    tables do), every earlier shipment is re-derived and restamped by this run anyway, so the
-    three fact tables are written without joining the previous ones: a run costs one shuffle
-    of the landings, not three more of the previous layers. Dimension tables, which are small,
-    are always merged. With `rebuild`, silver carriers are rebuilt instead of merged too, which
+    """Merge landed rows into bronze, derive silver and gold from it and publish them together.
+
+    The landings may hold every row ever landed or only what landed since the last run: bronze
+    tables are merged into the previous published run's, so earlier shipments stay. Silver and
+    gold facts are derived from the whole bronze table, which takes one join with the
+    previous run, not one for each layer. With `rebuild`, silver carriers are rebuilt instead of merged too, which
     is how a rule change is backfilled over the whole history. Raises before writing anything
     when a merge key or a canonical carrier name is NULL, or when `run_ts` does not move forward.
     """
@@ -142,11 +139,8 @@ def refresh(
         "bronze",
         "dim_warehouses",
     )
-    def fact_target(layer: str, table: str) -> DataFrame | None:
-        return None if complete_landings or rebuild else target(layer, table)
-
     b_shipments = store.write(
-        layers.bronze_shipments(landings.shipments, run_ts, fact_target("bronze", "fact_shipments")),
+        layers.bronze_shipments(landings.shipments, run_ts, target("bronze", "fact_shipments")),
         run_id,
         "bronze",
         "fact_shipments",
@@ -169,7 +163,7 @@ def refresh(
             b_shipments,
             b_carriers,
             run_ts,
-            fact_target("silver", "fact_shipments"),
+            None,
             rules,
             small_carriers=small_carriers,
         ),
@@ -181,7 +175,7 @@ def refresh(
         layers.gold_shipments(
             s_shipments,
             s_warehouses,
-            fact_target("gold", "obt_shipments"),
+            None,
             small_warehouses=small_warehouses,
         ),
         run_id,
@@ -205,25 +199,16 @@ def scheduled_refresh(
     first_run: datetime,
     interval: timedelta,
     through_batch: int,
-    catch_up: str = "latest",
     rules: Rules = DEFAULT_CARRIER_RULES,
 ) -> PublishedRun | None:
     """Bring the store up to landing run `through_batch`, resuming after the last published run.
 
-    Run b sees the landings with _batch <= b and refreshes with clock `run_clock(b)`. After a
-    stop, the runs still pending are caught up: `catch_up="each"` replays them one by one;
-    `catch_up="latest"` runs only the newest pending run, which publishes the same gold,
-    because every refresh restamps every row and rebuilds every layer from all landed rows
-    (only first-seen stamps of silver dimensions differ). Returns the last published run.
+    Run b sees the landings with _batch <= b and refreshes with clock `run_clock(b)`. After a stop,
+    every pending run is made, one by one. Returns the last published run.
     """
     last = store.latest()
     done = last.last_batch if last is not None and last.last_batch is not None else 0
-    pending = list(range(done + 1, through_batch + 1))
-    if catch_up == "latest":
-        pending = pending[-1:]
-    elif catch_up != "each":
-        raise ValueError("catch_up must be 'latest' or 'each'")
-    for batch in pending:
+    for batch in range(done + 1, through_batch + 1):
         refresh(
             spark,
             landings.through_batch(batch),

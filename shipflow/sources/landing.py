@@ -21,10 +21,13 @@ LANDING_SCHEMAS = {
     WAREHOUSES: schemas.WAREHOUSE_LANDING,
 }
 
+#: File streams pass over files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
 
 def read_landing(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One landing table stored as `<source_dir>/<table>.parquet`, with its explicit schema."""
-    return spark.read.schema(LANDING_SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    """One landing table, every file `<source_dir>/<table>*.parquet`, with its explicit schema."""
+    return spark.read.schema(LANDING_SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def landing_stream(
     spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A landing table read as a stream: every file `<source_dir>/<table>*.parquet`, as it lands."""
-    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
@@ -69,7 +72,7 @@ def raw_table_stream(
     spark: SparkSession, raw_path: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A raw table written by `append_batches` (one folder per `_batch`) read as a stream."""
-    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
+    reader = spark.readStream.schema(LANDING_SCHEMAS[table]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(raw_path)
@@ -131,12 +134,7 @@ def append_batches(incoming: DataFrame, raw_path: str, skip_landed: bool = True)
         # One row per landing run: bounded by the run count (two a day), not by the data.
         landed = landed_batches(spark, raw_path)
         incoming = incoming.join(F.broadcast(landed), "_batch", "left_anti")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        incoming.write.mode("overwrite").partitionBy("_batch").parquet(raw_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(raw_path)
 
 
 def land_batch(incoming: DataFrame, raw_path: str, batch: int) -> None:

@@ -63,3 +63,23 @@ def test_bounded_results_for_callers(spark):
     assert len(to_pandas(df, 50)) == 50
     with pytest.raises(ResultTooLarge):
         to_pandas(df, 49)
+
+
+def test_batch_and_stream_read_every_file_whatever_its_age(spark, tmp_path):
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from shipflow.sources.landing import CARRIERS, landing_stream, read_landing
+
+    for i, days in enumerate((0, 10)):
+        part = f"{tmp_path}/carrier_landings-{i}.parquet"
+        row = {"carrier_id": [f"CR-00{i}"], "carrier_name": ["DHL"], "_batch": [1], "_landed_at": pa.array([0], pa.timestamp("us"))}
+        pq.write_table(pa.table(row), part)
+        old = time.time() - days * 86_400
+        os.utime(part, (old, old))
+    query = landing_stream(spark, str(tmp_path), CARRIERS, 1).writeStream.format("memory").queryName("landed").option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed").count() == read_landing(spark, str(tmp_path), CARRIERS).count() == 2

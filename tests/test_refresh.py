@@ -136,7 +136,9 @@ def test_resend_in_a_later_batch_wins_and_two_batches_equal_one_load(spark, tmp_
     resent = SHIPMENTS + [("S2", "O2", "CR-002", "WH-01", "2026-03-02", "2026-03-07", "DELIVERED", 20.0, 2, later)]
     land = _landings(spark, shipments=resent)
     batched = LayerStore(spark, str(tmp_path / "batched"))
-    scheduled_refresh(spark, land, batched, RUN1, later - RUN1, 2, catch_up="each")
+    scheduled_refresh(spark, land, batched, RUN1, later - RUN1, 1)
+    assert batched.latest().last_batch == 1
+    scheduled_refresh(spark, land, batched, RUN1, later - RUN1, 2)
     once = LayerStore(spark, str(tmp_path / "once"))
     refresh(spark, land, once, RUN1)
     a, b = _gold_map(batched.read("gold", "obt_shipments")), _gold_map(once.read("gold", "obt_shipments"))
@@ -184,17 +186,18 @@ def test_reports_on_a_published_snapshot_prune_months_and_push_filters(spark, tm
     assert "ReadSchema: struct<ship_date:date,delivery_date:date,status:string,weight:double,region:string>" in plan
 
 
-def test_merging_previous_fact_tables_gives_the_same_layers(spark, tmp_path):
+def test_a_run_on_new_landings_alone_keeps_earlier_shipments(spark, tmp_path):
     later = datetime(2026, 3, 6, 18, 0)
     resent = SHIPMENTS + [("S2", "O2", "CR-002", "WH-01", "2026-03-02", "2026-03-07", "DELIVERED", 20.0, 2, later)]
     land = _landings(spark, shipments=resent)
     results = []
-    for complete in (True, False):
-        store = LayerStore(spark, str(tmp_path / f"store-{complete}"))
-        refresh(spark, land.through_batch(1), store, RUN1, complete_landings=complete)
-        refresh(spark, land, store, later, complete_landings=complete)
+    for name, second in (("all", land), ("new", land.after_batch(1))):
+        store = LayerStore(spark, str(tmp_path / f"store-{name}"))
+        refresh(spark, land.through_batch(1), store, RUN1)
+        refresh(spark, second, store, later)
         results.append(_gold_map(store.read("gold", "obt_shipments")))
     assert results[0] == results[1]
+    assert len(results[1]) == len(GOLD)
 
 
 def test_run_clock_does_not_depend_on_the_session_time_zone(spark):

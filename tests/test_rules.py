@@ -159,3 +159,28 @@ def test_column_profile_counts_negative_zero_once(spark):
     df = spark.createDataFrame([(0.0, "a"), (-0.0, "bb"), (None, None), (1.5, "a")], "w double, s string")
     got = {r.column_name: tuple(r)[1:] for r in landing_column_profile(df).collect()}
     assert got == {"w": (1, 2, None, None), "s": (1, 2, 1, 2)}
+
+
+# Every default rule, written out: a made-up name that only this rule or an earlier one can match, and its label.
+CARRIER_LABELS = {
+    "x DHL x": "DHL", "my FedX": "FedEx", "uPs": "UPS", "u_USPS": "USPS", "amazon 1": "Amazon", "Maersk!!": "Maersk", "ch robinson": "C.H. Robinson",
+    "XPO": "XPO Logistics", "jb hunt": "J.B. Hunt", "kintetsu": "Kintetsu World Express", "NIPPON": "Nippon Express", "db schenker": "DB Schenker",
+    "schneider": "Schneider National", "swift": "Knight-Swift", "landstar": "Landstar", "werner": "Werner Enterprises", "old dom": "Old Dominion",
+    "estes": "Estes Express", "yrc": "YRC Freight", "dpd": "DPD", "royal": "Royal Mail", "canada": "Canada Post", "australia": "Australia Post",
+    "japan": "Japan Post", "la poste": "La Poste",
+}
+
+
+def test_every_default_carrier_rule(spark):
+    df = spark.createDataFrame([(name,) for name in CARRIER_LABELS], "name string")
+    assert {r.name: r.label for r in df.select("name", canonical_carrier("name").alias("label")).collect()} == CARRIER_LABELS
+
+
+def test_forecast_counts_shipments_without_a_region(spark):
+    from datetime import date, timedelta
+
+    from shipflow.plans.analytics import daily_volume_forecast
+
+    days = [(region, date(2026, 1, 1) + timedelta(days=i)) for i in range(60) for region in (None, "North")]
+    rows = daily_volume_forecast(spark.createDataFrame(days, "region string, ship_date date")).collect()
+    assert {r.region for r in rows} == {None, "North"} and all(r.forecast_shipments == 1 for r in rows)
