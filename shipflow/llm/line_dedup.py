@@ -2,32 +2,44 @@
 
 A line is the set of its pairs of neighbouring words; pairs are rare where single words are common. Sets
 of similarity t share an element among the rarest few of each: the first n - ceil(t n) + 1 of n, when
-all lines order their elements by the same rarity. Only lines that meet in such a prefix element, and
-whose sizes and places in it still allow t, are compared in full.
+all lines order their elements by the same rarity. Only lines that meet in such prefix elements, and
+whose sizes, places in them and parities still allow t, are compared in full.
+
 Lines with equal sets are one set with one first place, so a line that half of the corpus holds
-is compared once.
+is compared once. Lines that are nearly equal are first compared with one line each, the earliest that
+most of their prefix elements lead to. Only lines that this leaves are compared with all others, so a
+large group of near copies is not compared pair by pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipflow.sources.store import new_job_dir
+
 #: Word pairs are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
 COUNTED = 16_384
-_SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 
 
+def lines_of(texts: DataFrame, *more: str) -> DataFrame:
+    """(doc_id, line_no, line, ...) for every line of `texts`, in lower case and with spaces as the only white space."""
+    text = F.lower("text")
+    for space in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return texts.select("doc_id", *more, F.posexplode_outer(F.split(text, "\n", -1)).alias("line_no", "line"))
+
+
 def with_word_pairs(lines: DataFrame) -> DataFrame:
-    """`lines` with pairs: hashes of the distinct pairs of neighbouring words in lower case; a single word is one."""
-    left, right = F.slice("line_words", 1, F.greatest(F.size("line_words") - 1, F.lit(1))), F.slice("line_words", 2, F.size("line_words"))
+    """`lines` with pairs: hashes of the distinct pairs of neighbouring words; a single word is one, no word none."""
+    size = F.size("words")
+    left, right = F.slice("words", 1, F.greatest(size - 1, F.lit(1))), F.slice("words", 2, size)
     return (
-        lines.where(F.col("line").rlike(WORD))
-        .withColumn("line_words", F.split(F.btrim(F.lower("line"), F.lit(" \t\n\x0b\f\r")), _SPACES))
+        lines.withColumn("words", F.transform(F.array_remove(F.split("line", " ", -1), ""), lambda word: F.xxhash64(word)))
         .withColumn("pairs", F.array_distinct(F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))))
-        .drop("line_words")
+        .drop("line", "words")
     )
 
 
@@ -35,15 +47,21 @@ def _group(hashed: Column) -> Column:
     return hashed.bitwiseAND(COUNTED - 1).cast("int")
 
 
-def rarity_classes(lines: DataFrame) -> bytes:
-    """The rarity class of each hash group, from counts over all lines."""
-    counted = with_word_pairs(lines).select(F.explode("pairs").alias("pair")).select(_group(F.col("pair")).alias("g")).groupBy("g").count()
+def rarity_classes(texts: DataFrame) -> Column:
+    """The rarity class of each hash group, as an array, from counts over all lines."""
+    pairs = with_word_pairs(lines_of(texts)).select(F.explode_outer("pairs").alias("pair"))
     counts = np.zeros(COUNTED, np.int64)
-    for row in counted.collect():
+    for row in pairs.groupBy(_group(F.col("pair")).alias("g")).count().where("g is not null").collect():
         counts[row.g] = row["count"]
-    classes = np.empty(COUNTED, np.uint8)
+    classes = np.empty(COUNTED, np.int64)
     classes[np.argsort(counts, kind="stable")] = np.arange(COUNTED) * 128 // COUNTED
-    return classes.tobytes()
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
+
+
+def parity(remainder: int) -> Column:
+    """64 bits that tell for each group of elements in column pairs whether their number is odd; two of these cover all elements."""
+    some = F.filter("pairs", lambda x: x.bitwiseAND(64) == 64 * remainder)
+    return F.aggregate(some, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(63).cast("int"))))
 
 
 def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -52,56 +70,101 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or higher up in the same one; whether that line is
     removed itself makes no difference. Lines end at line feeds. Lines without words stay. Adds
     n_lines and n_removed_lines (in place of like-named columns); a null text stays null with 0 of both.
-    doc_id must be unique.
+    doc_id must be an integer without repeats; a row without one keeps all its lines. A line's number and its
+    doc_id share 64 bits: with texts of up to a megabyte, ids may go up to 2 ** 43.
     """
     documents = documents.drop("n_lines", "n_removed_lines")
-    texts = documents.select("doc_id", "text")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    classes = F.lit(rarity_classes(lines))
+    spark, folder = documents.sparkSession, new_job_dir(documents.sparkSession, "line_dedup")
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
+    longest, furthest = texts.agg(F.max(F.octet_length("text")), F.max(F.abs("doc_id"))).first()
+    bits = (longest or 0).bit_length()
+    if (furthest or 0) >> (63 - bits):
+        raise ValueError(f"doc_id {furthest} and line numbers of texts of {longest} bytes don't fit in 64 bits")
+    classes = rarity_classes(texts)
+    line_id = F.shiftleft("doc_id", bits).bitwiseOR(F.col("line_no").cast("bigint"))
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        """Read again from files, whose size tells Spark how to join them."""
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def by_document(lines: DataFrame, name: str) -> DataFrame:
+        """(doc_id, line_nos) of a column line."""
+        number = F.col("line").bitwiseAND((1 << bits) - 1).cast("int")
+        return written(lines.groupBy(F.shiftright("line", bits).alias("doc_id")).agg(F.collect_list(number).alias("line_nos")), name)
 
     def coded(hashed: Column) -> Column:
         """The class in the top byte over 56 bits of the hash: numbers in order of rarity."""
-        rarity = F.ascii(F.substring(classes, _group(hashed) + 1, F.lit(1)).cast("string")).cast("bigint")
-        return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        return F.shiftleft(F.get(classes, _group(hashed)), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def with_pairs(some: DataFrame) -> DataFrame:
-        return with_word_pairs(some).withColumn("pairs", F.sort_array(F.transform("pairs", coded)))
+    def with_sets(lines: DataFrame) -> DataFrame:
+        return with_word_pairs(lines).select(line_id.alias("line"), F.sort_array(F.transform("pairs", coded)).alias("pairs"))
 
     size = F.size("pairs")
-    prefix = F.slice("pairs", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     sets = (
-        with_pairs(lines)
-        .select("doc_id", "line_no", F.xxhash64("pairs").alias("set_a"), F.hash("pairs").alias("set_b"), size.alias("size"), prefix.alias("prefix"))
-        .groupBy("set_a", "set_b", "size")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("line"), F.any_value("prefix").alias("prefix"))
-        .select("line", "size", "prefix")
+        with_sets(lines_of(texts))
+        .select(
+            "line",
+            F.xxhash64("pairs").alias("contents"),
+            size.alias("size"),
+            parity(0).alias("parity_0"),
+            parity(1).alias("parity_1"),
+            F.slice("pairs", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
+        )
+        .groupBy("contents", "size", "parity_0", "parity_1", "prefix")
+        .agg(F.min("line").alias("line"))
     )
-    entries = sets.select("line", "size", F.posexplode("prefix").alias("place", "pair"))
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
-    possible = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
-    candidates = (
-        entries.alias("a")
-        .join(entries.alias("b"), "pair")
-        .where((F.col("a.line") < F.col("b.line")) & (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent) & (possible >= needed))
-        .select(F.col("a.line").alias("earlier"), F.col("b.line").alias("later"))
-        .distinct()
-        .checkpoint()
+    # An element that no other prefix has leads nowhere; a set's first one is kept to tell of the set.
+    holders = Window.partitionBy("pair")
+    entries = written(
+        sets.select("line", "size", "parity_0", "parity_1", F.posexplode("prefix").alias("place", "pair"))
+        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("parity_0", "parity_1")})
+        .withColumns({"first": F.min("line").over(holders), "last": F.max("line").over(holders)})
+        .where("first < last or place = 0"),
+        "entries",
     )
-    wanted = candidates.select(F.explode(F.array("earlier", "later")).alias("at")).distinct().groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("wanted"))
-    compared = with_pairs(
-        texts.join(wanted, "doc_id").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"), "wanted").where(F.array_contains("wanted", F.col("line_no")))
-    ).select(F.struct("doc_id", "line_no").alias("line"), "pairs")
-    common = F.size(F.array_intersect("a.pairs", "b.pairs"))
-    similar = (
-        candidates.join(compared.alias("a"), F.col("earlier") == F.col("a.line"))
-        .join(compared.alias("b"), F.col("later") == F.col("b.line"))
-        .where(common * 100 >= (F.size("a.pairs") + F.size("b.pairs") - common) * percent)
-        .select(F.col("later").alias("line"))
-        .distinct()
+    known = entries.where("place = 0").select("line", "size", "parity_0", "parity_1")
+    shared = entries.where("first < last").select("pair", "line", "size", "place", "first")
+    sizes = F.col("a.size") + F.col("b.size")
+    needed = F.ceil(sizes * percent / (100 + percent))
+    sizes_allow = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
+
+    def similar(candidates: DataFrame, name: str) -> DataFrame:
+        """The later lines of those (earlier, later) that are alike."""
+        # Groups with an odd number in one set and an even one in the other each hold an element that only one of them has.
+        differing = F.bit_count(F.col("a.parity_0").bitwiseXOR(F.col("b.parity_0"))) + F.bit_count(F.col("a.parity_1").bitwiseXOR(F.col("b.parity_1")))
+        likely = written(
+            candidates.join(known.alias("a"), F.col("earlier") == F.col("a.line"))
+            .join(known.alias("b"), F.col("later") == F.col("b.line"))
+            .where(sizes_allow & (differing <= sizes - 2 * needed))
+            .select("earlier", "later"),
+            f"{name}_likely",
+        )
+        ends = likely.select(F.explode(F.array("earlier", "later")).alias("line")).distinct()
+        chosen = lines_of(texts.join(by_document(ends, f"{name}_lines"), "doc_id"), "line_nos")
+        compared = written(with_sets(chosen.where(F.array_contains("line_nos", F.col("line_no")))), f"{name}_sets")
+        common = F.size(F.array_intersect("a.pairs", "b.pairs"))
+        alike = (
+            likely.join(compared.alias("a"), F.col("earlier") == F.col("a.line"))
+            .join(compared.alias("b"), F.col("later") == F.col("b.line"))
+            .where(common * 100 >= (F.size("a.pairs") + F.size("b.pairs") - common) * percent)
+        )
+        return written(alike.select(F.col("later").alias("line")).distinct(), f"{name}_alike")
+
+    leaders = shared.where("first < line").groupBy(F.col("line").alias("later")).agg(F.mode("first").alias("earlier"))
+    led = similar(leaders, "leaders")
+    others = similar(
+        shared.alias("a")
+        .join(shared.join(led, "line", "left_anti").alias("b"), "pair")
+        .where((F.col("a.line") < F.col("b.line")) & sizes_allow & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed))
+        .select(F.col("a.line").alias("earlier"), F.col("b.line").alias("later"))
+        .distinct(),
+        "others",
     )
-    kept = sets.select("line").join(similar, "line", "left_anti").groupBy("line.doc_id").agg(F.collect_list("line.line_no").alias("kept_lines"))
+
+    kept = by_document(known.select("line").join(led.union(others), "line", "left_anti"), "kept")
     split = F.split("text", "\n", -1)
-    remaining = F.filter(split, lambda line, i: F.array_contains(F.coalesce("kept_lines", F.array().cast("array<int>")), i) | ~line.rlike(WORD))
+    remaining = F.filter(split, lambda line, i: F.col("doc_id").isNull() | F.array_contains(F.coalesce("line_nos", F.array().cast("array<int>")), i) | ~line.rlike(WORD))
     return (
         documents.join(kept, "doc_id", "left")
         .withColumn("remaining", remaining)
