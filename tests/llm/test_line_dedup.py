@@ -47,3 +47,8 @@ def test_kept_lines_equal_all_lines_compared(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_a_row_without_an_id_keeps_its_lines(spark):
+    found = dedup_lines(spark.createDataFrame([(None, "one two\none two"), (3, "one two\none two"), (None, None)], "doc_id bigint, text string"))
+    assert {tuple(r) for r in found.collect()} == {(None, "one two\none two", 2, 0), (3, "one two", 2, 1), (None, None, 0, 0)}
