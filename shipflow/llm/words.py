@@ -53,6 +53,14 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def spans(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of hashes from `first` up to `end`, of any lengths; order matters."""
+    powers = np.cumprod(np.full(len(hashes) + 1, _ODD))
+    inverse = np.cumprod(np.full(len(hashes) + 1, np.uint64(pow(int(_ODD), -1, 1 << 64))))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    return mix((total[end] - total[first]) * inverse[first])
+
+
 def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
     """The sorted distinct runs of `length` words; a shorter text is one run, an empty text none."""
     if not len(hashes):
