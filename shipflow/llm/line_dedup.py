@@ -1,9 +1,8 @@
 """Remove lines that repeat an earlier line, exactly or nearly: an exact set-similarity join in Spark SQL.
 
-A line is the set of its pairs of neighbouring words; pairs are rare where single words are common. Sets
-of similarity t share an element among the rarest few of each: the first n - ceil(t n) + 1 of n, when
-all lines order their elements by the same rarity. Only lines that meet in such prefix elements, and
-whose sizes, places in them and parities still allow t, are compared in full.
+A line is the set of its words. Sets of similarity t share an element among the rarest few of each: the
+first n - ceil(t n) + 1 of n, when all lines order their elements by the same rarity. Only lines that meet in
+such prefix elements, and whose sizes, places in them and parities still allow t, are compared in full.
 
 Lines with equal sets are one set with one first place, so a line that half of the corpus holds
 is compared once. Lines that are nearly equal are first compared with one line each, the earliest that
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shipflow.sources.store import new_job_dir
 
-#: Word pairs are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
+#: Words are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
 COUNTED = 16_384
 WORD = r"[^\x20\x09-\x0D]"
 
@@ -32,15 +31,10 @@ def lines_of(texts: DataFrame, *more: str) -> DataFrame:
     return texts.select("doc_id", *more, F.posexplode_outer(F.split(text, "\n", -1)).alias("line_no", "line"))
 
 
-def with_word_pairs(lines: DataFrame) -> DataFrame:
-    """`lines` with pairs: hashes of the distinct pairs of neighbouring words; a single word is one, no word none."""
-    size = F.size("words")
-    left, right = F.slice("words", 1, F.greatest(size - 1, F.lit(1))), F.slice("words", 2, size)
-    return (
-        lines.withColumn("words", F.transform(F.array_remove(F.split("line", " ", -1), ""), lambda word: F.xxhash64(word)))
-        .withColumn("pairs", F.array_distinct(F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))))
-        .drop("line", "words")
-    )
+def with_word_sets(lines: DataFrame) -> DataFrame:
+    """`lines` with words: hashes of the distinct words of each."""
+    words = F.array_remove(F.split("line", " ", -1), "")
+    return lines.withColumn("words", F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))).drop("line")
 
 
 def _group(hashed: Column) -> Column:
@@ -49,9 +43,9 @@ def _group(hashed: Column) -> Column:
 
 def rarity_classes(texts: DataFrame) -> Column:
     """The rarity class of each hash group, as an array, from counts over all lines."""
-    pairs = with_word_pairs(lines_of(texts)).select(F.explode_outer("pairs").alias("pair"))
+    words = with_word_sets(lines_of(texts)).select(F.explode_outer("words").alias("word"))
     counts = np.zeros(COUNTED, np.int64)
-    for row in pairs.groupBy(_group(F.col("pair")).alias("g")).count().where("g is not null").collect():
+    for row in words.groupBy(_group(F.col("word")).alias("g")).count().where("g is not null").collect():
         counts[row.g] = row["count"]
     classes = np.empty(COUNTED, np.int64)
     classes[np.argsort(counts, kind="stable")] = np.arange(COUNTED) * 128 // COUNTED
@@ -59,13 +53,13 @@ def rarity_classes(texts: DataFrame) -> Column:
 
 
 def parity(remainder: int) -> Column:
-    """64 bits that tell for each group of elements in column pairs whether their number is odd; two of these cover all elements."""
-    some = F.filter("pairs", lambda x: x.bitwiseAND(64) == 64 * remainder)
+    """64 bits that tell for each group of elements in column words whether their number is odd; two of these cover all elements."""
+    some = F.filter("words", lambda x: x.bitwiseAND(64) == 64 * remainder)
     return F.aggregate(some, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(63).cast("int"))))
 
 
 def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """`documents` without the lines whose set of word pairs is at least `percent` / 100 alike that of an earlier line.
+    """`documents` without the lines whose set of words is at least `percent` / 100 alike that of an earlier line.
 
     Earlier means in a document with a smaller doc_id, or higher up in the same one; whether that line is
     removed itself makes no difference. Lines end at line feeds. Lines without words stay. Adds
@@ -98,33 +92,33 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return F.shiftleft(F.get(classes, _group(hashed)), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def with_sets(lines: DataFrame) -> DataFrame:
-        return with_word_pairs(lines).select(line_id.alias("line"), F.sort_array(F.transform("pairs", coded)).alias("pairs"))
+        return with_word_sets(lines).select(line_id.alias("line"), F.sort_array(F.transform("words", coded)).alias("words"))
 
-    size = F.size("pairs")
+    size = F.size("words")
     sets = (
         with_sets(lines_of(texts))
         .select(
             "line",
-            F.xxhash64("pairs").alias("contents"),
+            F.xxhash64("words").alias("contents"),
             size.alias("size"),
             parity(0).alias("parity_0"),
             parity(1).alias("parity_1"),
-            F.slice("pairs", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
+            F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
         )
         .groupBy("contents", "size", "parity_0", "parity_1", "prefix")
         .agg(F.min("line").alias("line"))
     )
     # An element that no other prefix has leads nowhere; a set's first one is kept to tell of the set.
-    holders = Window.partitionBy("pair")
+    holders = Window.partitionBy("word")
     entries = written(
-        sets.select("line", "size", "parity_0", "parity_1", F.posexplode("prefix").alias("place", "pair"))
+        sets.select("line", "size", "parity_0", "parity_1", F.posexplode("prefix").alias("place", "word"))
         .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("parity_0", "parity_1")})
         .withColumns({"first": F.min("line").over(holders), "last": F.max("line").over(holders)})
         .where("first < last or place = 0"),
         "entries",
     )
     known = entries.where("place = 0").select("line", "size", "parity_0", "parity_1")
-    shared = entries.where("first < last").select("pair", "line", "size", "place", "first")
+    shared = entries.where("first < last").select("word", "line", "size", "place", "first")
     sizes = F.col("a.size") + F.col("b.size")
     needed = F.ceil(sizes * percent / (100 + percent))
     sizes_allow = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
@@ -143,11 +137,11 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         ends = likely.select(F.explode(F.array("earlier", "later")).alias("line")).distinct()
         chosen = lines_of(texts.join(by_document(ends, f"{name}_lines"), "doc_id"), "line_nos")
         compared = written(with_sets(chosen.where(F.array_contains("line_nos", F.col("line_no")))), f"{name}_sets")
-        common = F.size(F.array_intersect("a.pairs", "b.pairs"))
+        common = F.size(F.array_intersect("a.words", "b.words"))
         alike = (
             likely.join(compared.alias("a"), F.col("earlier") == F.col("a.line"))
             .join(compared.alias("b"), F.col("later") == F.col("b.line"))
-            .where(common * 100 >= (F.size("a.pairs") + F.size("b.pairs") - common) * percent)
+            .where(common * 100 >= (F.size("a.words") + F.size("b.words") - common) * percent)
         )
         return written(alike.select(F.col("later").alias("line")).distinct(), f"{name}_alike")
 
@@ -155,7 +149,7 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     led = similar(leaders, "leaders")
     others = similar(
         shared.alias("a")
-        .join(shared.join(led, "line", "left_anti").alias("b"), "pair")
+        .join(shared.join(led, "line", "left_anti").alias("b"), "word")
         .where((F.col("a.line") < F.col("b.line")) & sizes_allow & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed))
         .select(F.col("a.line").alias("earlier"), F.col("b.line").alias("later"))
         .distinct(),

@@ -10,8 +10,7 @@ def brute_force(documents, percent=80):
     for doc, text in sorted(documents):
         kept, lines = [], [] if text is None else text.split("\n")
         for line in lines:
-            split = line.lower().encode().split()
-            words = set(zip(split, split[1:])) or set(split)
+            words = set(line.lower().encode().split())
             if not any(100 * len(words & e) >= percent * len(words | e) for e in earlier if words):
                 kept.append(line)
             if words:
@@ -45,6 +44,11 @@ def test_kept_lines_equal_all_lines_compared(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found.collect()} == brute_force(documents)
 
 
+def test_one_other_word_in_ten_is_a_near_copy(spark):
+    rows = [(1, "one two three four five six seven eight nine ten"), (2, "one two three four other six seven eight nine ten\nnew")]
+    assert [r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()] == [rows[0][1], "new"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
