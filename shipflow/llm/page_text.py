@@ -1,9 +1,10 @@
 """The main text of web pages, with each site's template removed.
 
-What many pages of one host have in common is its template. Every element outside an article is hashed
-with all that it holds; Spark counts on how many pages of the host each hash occurs, and elements
+What many pages of one host have in common is its template. Every element is hashed with all that it holds;
+Spark counts in how many different articles of the host each hash occurs, and elements
 that recur are deleted. Elements whose name or class says that they aren't content go as well.
-If a page marks its article, the article is its main text, however often it is republished.
+If a page marks its article, the article is its main text. However often it is republished, it counts once, so
+its own text doesn't look like template.
 """
 
 from __future__ import annotations
@@ -37,32 +38,40 @@ _NOT_CONTENT_LABELS = frozenset("ad ads advert advertisement adverts banner brea
 
 
 class _Open:
-    __slots__ = ("content", "name", "start")
+    __slots__ = ("content", "first_text", "holds_article", "name", "start")
 
-    def __init__(self, name: str, start: int, content: bool):
-        self.name, self.start, self.content = name, start, content
+    def __init__(self, name: str, start: int, content: bool, first_text: int):
+        self.name, self.start, self.content, self.first_text = name, start, content, first_text
+        self.holds_article = False
 
 
-def parse_page(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, str, bool, bool]]]:
-    """(elements, texts): (start, end, hash) of elements outside articles, (place, text, in an article, starts a block) of content."""
+def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, str, bool, bool]], list[int]]:
+    """(elements, texts, articles) of a page.
+
+    Elements are (start, end, hash, number of the innermost article) of those that could be template, texts are
+    (place, text, in an article, starts a block) of content, articles are hashes of text. Article 0 is the whole page.
+    """
     open_: list[_Open] = []
     elements, texts = [], []
-    articles = place = 0
+    articles, inside = [0], [0]
+    place = 0
     new_block = True
 
     def text(end: int) -> None:
         nonlocal new_block
         if end > place and (not open_ or open_[-1].content):
-            texts.append((place, html.unescape(page[place:end]), articles > 0, new_block))
+            texts.append((place, html.unescape(page[place:end]), len(inside) > 1, new_block))
             new_block = False
 
+    def text_hash(first: int) -> int:
+        return xxh3_64_intdigest(" ".join("".join(x[1] for x in texts[first:]).split()))
+
     def close(end: int) -> None:
-        nonlocal articles
         last = open_.pop()
         if last.name in ("article", "main"):
-            articles -= 1
-        elif not articles:
-            elements.append((last.start, end, xxh3_64_intdigest(page[last.start : end])))
+            articles[inside.pop()] = text_hash(last.first_text)
+        elif not last.holds_article:
+            elements.append((last.start, end, xxh3_64_intdigest(page[last.start : end]), inside[-1]))
 
     for mark in _MARKUP.finditer(page):
         text(mark.start())
@@ -83,30 +92,35 @@ def parse_page(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, s
             if open_[-1].name == name:
                 close(mark.start())
         labels = {x for found in _LABELS.findall(mark["rest"]) for x in re.split(r"[^a-z]+", "".join(found).lower())}
-        banned = name in (_NOT_CONTENT if articles else _NOT_OUTSIDE) or name not in ("body", "article", "main") and not labels.isdisjoint(_NOT_CONTENT_LABELS)
-        open_.append(_Open(name, mark.start(), (not open_ or open_[-1].content) and not banned))
-        articles += name in ("article", "main")
+        banned = name in (_NOT_CONTENT if len(inside) > 1 else _NOT_OUTSIDE) or name not in ("body", "article", "main") and not labels.isdisjoint(_NOT_CONTENT_LABELS)
+        if name in ("article", "main"):
+            for x in open_:
+                x.holds_article = True
+            inside.append(len(articles))
+            articles.append(0)
+        open_.append(_Open(name, mark.start(), (not open_ or open_[-1].content) and not banned, len(texts)))
     text(len(page))
     while open_:
         close(len(page))
-    return elements, texts
+    articles[0] = text_hash(0)
+    return elements, texts, articles
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The text of the page's article, or of all content outside elements whose hash is in `template`."""
-    elements, texts = parse_page(page)
+    """The text of the page's article, or else of all its content, outside elements whose hash is in `template`."""
+    elements, texts, _ = parse_page(page)
     if any(inside for _, _, inside, _ in texts):
         texts = [x for x in texts if x[2]]
-    else:
-        gone = [(start, end) for start, end, key in elements if key in template]
-        texts = [x for x in texts if not any(start <= x[0] < end for start, end in gone)]
+    gone = [(start, end) for start, end, key, _ in elements if key in template]
+    texts = [x for x in texts if not any(start <= x[0] < end for start, end in gone)]
     return " ".join("".join(" " * starts + text for _, text, _, starts in texts).split())
 
 
 def extract_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of `pages` (page_id, url, html).
 
-    Elements found on at least `min_pages` pages of a host are its template. Blocks are joined by a space and
+    Elements found on at least `min_pages` pages of a host are its template; pages with the same article, or without
+    one the same text, count once. Blocks are joined by a space and
     white space is one space. A null or empty page has an empty text. Pages without a valid address
     count as one host.
     """
@@ -114,10 +128,15 @@ def extract_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [list({key - (1 << 63) for _, _, key in parse_page(x.as_py())[0]}) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["host", "keys"])
-
-    counted = pages.select("host", "html").mapInArrow(outline, "host string, keys array<bigint>").select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
+            found = []
+            for page in batch.column(1):
+                elements, _, articles = parse_page(page.as_py())
+                first = {key: articles[article] for _, _, key, article in reversed(elements)}
+                found.append([{"key": key - (1 << 63), "article": article - (1 << 63)} for key, article in first.items()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.struct({"key": pa.int64(), "article": pa.int64()})))], ["host", "found"])
+
+    found = pages.select("host", "html").mapInArrow(outline, "host string, found array<struct<key:bigint,article:bigint>>").select("host", F.inline("found"))
+    counted = found.distinct().groupBy("host", "key").count()
     templates = counted.where(F.col("count") >= min_pages).groupBy("host").agg(F.collect_list("key").alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,3 +26,10 @@ def test_what_a_host_repeats_is_removed(spark):
 def test_a_republished_article_stays(spark):
     rows = [(i, "http://a.example/", ARTICLE) for i in range(8)]
     assert {r.text for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()} == {"Tea & co One two three féw &am"}
+
+
+def test_what_a_host_repeats_inside_its_articles_is_removed(spark):
+    page = lambda i: f"<main><h1>Story {i}</h1><div class='x7'><p>Join our club today</p></div><p>Text {i}</p></main>"
+    rows = [(i, "http://a.example/", page(i % 7)) for i in range(21)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i % 7} Text {i % 7}" for i in range(21)}
