@@ -1,8 +1,8 @@
 """The main text of web pages, with each site's template removed.
 
-What many pages of one host have in common is its template. Every element is hashed with all that it holds;
-Spark counts in how many different articles of the host each hash occurs, and elements
-that recur are deleted. Elements whose name or class says that they aren't content go as well.
+What many pages of one host have in common is its template. Every block element is hashed with all that it
+holds; Spark counts in how many different articles of the host each hash occurs, and elements that recur in a
+good share of them are deleted. Elements whose name or class says that they aren't content go as well.
 If a page marks its article, the article is its main text. However often it is republished, it counts once, so
 its own text doesn't look like template.
 """
@@ -70,7 +70,7 @@ def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[i
         last = open_.pop()
         if last.name in ("article", "main"):
             articles[inside.pop()] = text_hash(last.first_text)
-        elif not last.holds_article:
+        elif not last.holds_article and last.name not in _INLINE:
             elements.append((last.start, end, xxh3_64_intdigest(page[last.start : end]), inside[-1]))
 
     for mark in _MARKUP.finditer(page):
@@ -116,10 +116,10 @@ def main_text(page: str, template: set[int]) -> str:
     return " ".join("".join(" " * starts + text for _, text, _, starts in texts).split())
 
 
-def extract_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def extract_pages(pages: DataFrame, min_pages: int = 5, share: float = 0.25) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of `pages` (page_id, url, html).
 
-    Elements found on at least `min_pages` pages of a host are its template; pages with the same article, or without
+    Blocks found on at least `min_pages` pages of a host and at least `share` of them are its template; pages with the same article, or without
     one the same text, count once. Blocks are joined by a space and
     white space is one space. A null or empty page has an empty text. Pages without a valid address
     count as one host.
@@ -132,12 +132,17 @@ def extract_pages(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             for page in batch.column(1):
                 elements, _, articles = parse_page(page.as_py())
                 first = {key: articles[article] for _, _, key, article in reversed(elements)}
-                found.append([{"key": key - (1 << 63), "article": article - (1 << 63)} for key, article in first.items()])
+                own = {"key": None, "article": articles[:2][-1] - (1 << 63)}
+                found.append([own, *({"key": key - (1 << 63), "article": article - (1 << 63)} for key, article in first.items())])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.struct({"key": pa.int64(), "article": pa.int64()})))], ["host", "found"])
 
     found = pages.select("host", "html").mapInArrow(outline, "host string, found array<struct<key:bigint,article:bigint>>").select("host", F.inline("found"))
     counted = found.distinct().groupBy("host", "key").count()
-    templates = counted.where(F.col("count") >= min_pages).groupBy("host").agg(F.collect_list("key").alias("template"))
+    # Rows without a key count the host's articles.
+    of_host = counted.where(F.col("key").isNull() | (F.col("count") >= min_pages)).groupBy("host")
+    repeated = of_host.agg(F.max(F.when(F.col("key").isNull(), F.col("count"))).alias("articles"), F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "count"))).alias("repeated"))
+    common = F.filter("repeated", lambda x: x["count"] >= F.col("articles") * share)
+    templates = repeated.select("host", F.transform(common, lambda x: x["key"]).alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,3 +33,10 @@ def test_what_a_host_repeats_inside_its_articles_is_removed(spark):
     rows = [(i, "http://a.example/", page(i % 7)) for i in range(21)]
     found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Story {i % 7} Text {i % 7}" for i in range(21)}
+
+
+def test_what_few_pages_or_lines_of_text_share_stays(spark):
+    page = lambda i: f"<div>{'<h2>Summary</h2>' if i % 8 == 0 else ''}<p>Do <em>not</em> open {i}</p></div><div>All rights reserved</div>"
+    rows = [(i, "http://a.example/", page(i)) for i in range(48)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "Summary " * (i % 8 == 0) + f"Do not open {i}" for i in range(48)}
