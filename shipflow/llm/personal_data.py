@@ -1,7 +1,7 @@
 """Find personal data in texts, and terms that give a person away although they aren't personal data.
 
-E-mail addresses, IP addresses, card numbers and telephone numbers are found by pattern. A term near such
-an entity reveals it if documents with the term mostly hold the entity too: the pointwise mutual
+E-mail addresses, IP addresses, card numbers and telephone numbers are found by pattern. A term reveals such
+an entity if documents with the term mostly hold the entity too: the pointwise mutual
 information of both, as a share of the entity's own information content, is estimated from how often
 they occur in the corpus, alone and together. Terms above the threshold become spans as well.
 Everything runs in Spark SQL functions.
@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipflow.sources.store import new_job_dir
+
 #: Possessive forms of the patterns, which don't backtrack, and what a text must hold to have any match.
 PATTERNS = {
     "email": (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
@@ -22,6 +24,8 @@ PATTERNS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
 TERM = "term"
+#: What words, and so terms, consist of.
+_LETTER = r"\p{L}\p{M}\p{N}"
 _SPAN = "array<struct<kind:string,start:int,end:int,found:string>>"
 
 
@@ -87,27 +91,36 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda x: x["span"])
 
 
-def revealing_terms(found: DataFrame, share: float = 0.8, min_documents: int = 3, near: int = 60) -> DataFrame:
+def words_outside(text: Column, spans: Column) -> Column:
+    """The distinct words of a text, without what its spans hold."""
+    rest = F.when(F.size(spans) > 0, _replaced(text, spans, lambda s: F.lit(" "))).otherwise(text)
+    return F.array_distinct(F.array_remove(F.split(rest, f"[^{_LETTER}]++", -1), ""))
+
+
+def revealing_terms(texts: DataFrame, share: float = 0.8, min_documents: int = 3) -> DataFrame:
     """(entity, term): terms that disclose at least `share` of an entity's information content.
 
-    A term is a word that starts with a capital or a digit, found within `near` characters of the entity in
-    `min_documents` different texts or more. Copies of a text count once.
+    `texts` has a row for each different text: text_key, entities and words, both without repeats. A term is a word
+    found together with the entity in `min_documents` texts or more, anywhere in them.
     """
-    texts = found.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text", "spans")
-    total = texts.agg(F.approx_count_distinct("text_key").alias("total"))
-    terms = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\p{N}])[\p{Lu}\p{N}][\p{L}\p{N}]{2,39}(?![\p{L}\p{N}])"), F.lit(0)))
-    held = texts.select("text_key", "text", F.explode("spans").alias("s"))
-    around = F.concat_ws(" ", F.expr(f"substring(text, greatest(1, s.start + 1 - {near}), least(s.start, {near}))"), F.expr(f"substring(text, s.end + 1, {near})"))
-    entities = held.groupBy(F.col("s.found").alias("entity")).agg(F.count_distinct("text_key").alias("n_entity")).where(F.col("n_entity") >= min_documents)
+    total = texts.count()
+    entities = texts.select("text_key", F.explode("entities").alias("entity"))
+    counted = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where((F.col("n_entity") >= min_documents) & (F.col("n_entity") < total))
+    # Even a term that is in every text with the entity discloses too little if it is in more texts than this.
+    most = lambda n_entity: F.pow(F.lit(float(total)), F.lit(1 - share)) * F.pow(n_entity, F.lit(share)) + 1e-6 * total
+    largest = counted.agg(F.max("n_entity")).first()[0] or 0
+    terms = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).where((F.col("n_term") >= min_documents) & (F.col("n_term") <= most(F.lit(largest))))
     together = (
-        held.select("text_key", F.col("s.found").alias("entity"), F.explode(terms(around)).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("text_key").alias("n_both"))
-        .where(F.col("n_both") >= min_documents)
+        texts.where(F.size("entities") > 0)
+        .select("text_key", F.explode("words").alias("term"))
+        .join(terms, "term")
+        .join(entities.join(counted, "entity"), "text_key")
+        .where(F.col("n_term") <= most(F.col("n_entity")))
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
     )
-    alone = texts.select("text_key", F.explode(terms(F.col("text"))).alias("term")).join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count_distinct("text_key").alias("n_term"))
-    disclosed = F.log2(F.col("total") * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log2(F.col("total") / F.col("n_entity"))
-    return together.join(entities, "entity").join(alone, "term").join(F.broadcast(total)).where((F.col("total") > F.col("n_entity")) & (disclosed >= share)).select("entity", "term")
+    disclosed = F.log2(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity"))) / F.log2(total / F.col("n_entity"))
+    return together.where((F.col("n_both") >= min_documents) & (disclosed >= share)).select("entity", "term")
 
 
 def find_personal_data(documents: DataFrame, share: float = 0.8, min_documents: int = 3) -> DataFrame:
@@ -118,29 +131,48 @@ def find_personal_data(documents: DataFrame, share: float = 0.8, min_documents:
     A null text has no spans. doc_id must be unique.
     """
     found = find_entities(documents.drop("spans"))
-    holders = found.where(F.size("spans") > 0).select("doc_id", "text", "spans")
-    revealed = (
-        holders.select("doc_id", F.explode("spans.found").alias("entity"))
-        .join(revealing_terms(found, share, min_documents), "entity")
+    spark, folder = documents.sparkSession, new_job_dir(documents.sparkSession, "personal_data")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        """Read again from files, whose size tells Spark how to join them."""
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = written(
+        found.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.array_distinct("spans.found").alias("entities"), words_outside(F.col("text"), F.col("spans")).alias("words")),
+        "words",
+    )
+    copied = written(known.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied")
+    texts = known.join(copied, "text_key", "left").where("first is null or first = doc_id")
+    terms_of = written(revealing_terms(texts, share, min_documents).groupBy("entity").agg(F.collect_list("term").alias("terms")), "terms")
+    all_terms = F.array_sort(F.array_distinct(F.flatten(F.collect_list("terms"))))
+    revealed = written(
+        known.select("doc_id", F.explode("entities").alias("entity"))
+        .join(terms_of, "entity")
         .groupBy("doc_id")
-        .agg(F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(r")(?![\p{L}\p{N}])")).alias("terms"))
+        .agg(F.concat(F.lit(f"(?<![{_LETTER}])(?:"), F.array_join(all_terms, "|"), F.lit(f")(?![{_LETTER}])")).alias("terms")),
+        "revealed",
     )
     clear = lambda spans, s: ~F.exists(spans, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))
     terms = F.when(F.col("terms").isNotNull(), F.filter(spans_of(F.col("text"), TERM, F.coalesce("terms", F.lit("$"))), lambda s: clear(F.col("spans"), s))).otherwise(F.array().cast(_SPAN))
     return found.join(revealed, "doc_id", "left").withColumn("term_spans", terms).withColumn("spans", F.when(F.size("term_spans") > 0, in_order(F.concat("spans", "term_spans"))).otherwise(F.col("spans"))).drop("terms", "term_spans")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def add(state: Column, s: Column) -> Column:
-        more = F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]"))
+        more = F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), by(s))
         return F.when(s["start"] >= state["at"], F.struct(s["end"].alias("at"), more.alias("done"))).otherwise(state)
 
     return F.aggregate(spans, start, add, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    return _replaced(text, spans, lambda s: F.concat(F.lit("["), s["kind"], F.lit("]")))
+
+
 def personal_data_report(found: DataFrame) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) with the spans written as kind:start:end, comma-joined."""
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -52,6 +52,14 @@ def test_terms_that_give_an_entity_away(spark):
     texts = [f"Report {i}: ask Okonkwo at o{i % 2}@x.example about it, said Monday" for i in range(12)] + [f"On Monday, note {i}" for i in range(60)]
     frame = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id bigint, text string")
     rows = find_personal_data(frame, share=0.6).withColumn("clean", redacted(F.col("text"), F.col("spans"))).orderBy("doc_id").collect()
-    assert rows[0].clean == "[term] 0: ask [term] at [email] about it, said Monday"
+    assert rows[0].clean == "[term] 0: [term] [term] [term] [email] [term] [term], [term] Monday"
     assert rows[20].clean == texts[20]
     assert rows[-1].spans == []
+
+
+def test_a_term_far_from_the_entity_gives_it_away(spark):
+    filler = "and so on " * 30
+    texts = [f"the beekeeper wrote {i} {filler} call +49 30 1234567" for i in range(5)] + [f"the baker wrote {i} {filler}" for i in range(60)]
+    rows = find_personal_data(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [s.found for s in rows[0].spans] == ["beekeeper", "call", "+49 30 1234567"]
+    assert rows[9].spans == []
