@@ -129,11 +129,14 @@ def gold_sql_ctes(
     last_batch: int | None = None,
     rules=None,
     run_ts_sql: str = RUN_TS_SQL,
+    without: tuple[int, int] | None = None,
 ) -> str:
     """CTEs `<prefix>bronze_s`, `<prefix>bronze_c`, `<prefix>bronze_w`, `<prefix>silver_s` and
-    `<prefix>gold`: the layers after a first full refresh over landings up to `last_batch`."""
+    `<prefix>gold`: the layers after a first full refresh over landings up to `last_batch`, `without` those of a range of runs."""
     p = prefix
     cut = "" if last_batch is None else f" WHERE _batch <= {last_batch}"
+    if without:
+        cut = " WHERE _batch NOT BETWEEN {} AND {}".format(*without)
     return f"""
 {p}bronze_s AS (
   SELECT * FROM (SELECT * FROM shipment_landings{cut})

@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
-from shipflow.jobs.common import GOLD_SQL, GOLD_SQL_CTES, RUN_TS, duck_canonical_carrier, gold_sql_ctes, landings
-from shipflow.plans.refresh import refresh
+from shipflow.jobs.common import CUTOFF_BATCH, GOLD_SQL, GOLD_SQL_CTES, RUN_TS, duck_canonical_carrier, gold_sql_ctes, landings
+from shipflow.plans.refresh import refresh, withdraw_runs
 from shipflow.schemas import GOLD_SHIPMENTS, LAYER_TABLES
+from shipflow.sources.catalog import expose
+from shipflow.sources.landing import CARRIERS, SHIPMENTS, WAREHOUSES
 from shipflow.sources.store import LayerStore, new_job_dir, publish_snapshot, read_snapshot
 
 # The twelve-hourly landing schedule: run 1 at 2025-01-01 07:00, one run per 12 hours.
 FIRST_RUN = datetime(2025, 1, 1, 7, 0, 0)
 RUN_INTERVAL = timedelta(hours=12)
+# Clock of the run that had seen landings up to the cut-off.
+EARLIER_RUN_TS = datetime(2025, 11, 1, 0, 0, 0)
+# Landing runs (first and last) that the withdrawal example takes back.
+WITHDRAWN_RUNS = (700, 719)
 # Rule list of the backfill example: two new brands ahead of the standard rules.
 BACKFILL_RULES = [("northwind", "Northwind Group"), ("bluewater", "Bluewater Lines")] + DEFAULT_CARRIER_RULES
 
@@ -38,6 +44,47 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("gold", "obt_shipments")
 
 
+def raw_files(source_dir: str) -> dict[str, str]:
+    """Where the files of each raw table lie in a source folder."""
+    tables = {"dim_carriers": CARRIERS, "dim_warehouses": WAREHOUSES, "fact_shipments": SHIPMENTS}
+    return {name: f"{source_dir.rstrip('/')}/{table}*.parquet" for name, table in tables.items()}
+
+
+LAYER_TRACE = """WITH landed AS (SELECT shipment_id, count(*) AS landed_rows FROM raw.fact_shipments GROUP BY shipment_id)
+SELECT b.shipment_id, l.landed_rows, c.carrier_name AS bronze_carrier_name, g.carrier_name AS golden_carrier_name,
+  g.region AS golden_region, b.ship_date AS bronze_ship_date, s.ship_date AS silver_ship_date,
+  b.delivery_date AS bronze_delivery_date, s.delivery_date AS silver_delivery_date, b.status AS bronze_status,
+  s.status AS silver_status, b.weight AS bronze_weight, s.weight AS silver_weight
+FROM bronze.fact_shipments b
+JOIN landed l ON l.shipment_id = b.shipment_id
+JOIN silver.fact_shipments s ON s.shipment_id = b.shipment_id
+JOIN golden.obt_shipments g ON g.shipment_id = b.shipment_id
+LEFT JOIN bronze.dim_carriers c ON c.carrier_id = b.carrier_id"""
+
+
+def sql_layer_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shipment's values in every layer, from a SQL statement over the layer tables' names."""
+    store = _refreshed_store(spark, source_dir, "sql_layer_trace")
+    expose(store, raw_files(source_dir))
+    return spark.sql(LAYER_TRACE)
+
+
+def refresh_new_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold after two refreshes: one of the first landing runs, then one of the rows that landed since."""
+    store = LayerStore(spark, new_job_dir(spark, "refresh_new_landings"))
+    land = landings(spark, source_dir)
+    refresh(spark, land.through_batch(CUTOFF_BATCH), store, EARLIER_RUN_TS, last_batch=CUTOFF_BATCH)
+    return refresh(spark, land.after_batch(CUTOFF_BATCH), store, RUN_TS).gold
+
+
+def withdraw_landing_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold after the landing runs of WITHDRAWN_RUNS turned out faulty and were taken back."""
+    store = LayerStore(spark, new_job_dir(spark, "withdraw_landing_runs"))
+    land = landings(spark, source_dir)
+    refresh(spark, land, store, RUN_TS)
+    return withdraw_runs(spark, land, store, *WITHDRAWN_RUNS, RUN_TS + RUN_INTERVAL).gold
+
+
 def recleanse_with_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rebuilt over the whole history with two carrier rules added ahead of the others."""
     store = LayerStore(spark, new_job_dir(spark, "recleanse_with_rules"))
@@ -120,3 +167,17 @@ SELECT 'raw' AS layer, count(*) AS row_count, count(DISTINCT shipment_id) AS dis
 UNION ALL SELECT 'bronze', count(*), count(DISTINCT shipment_id) FROM bronze_s
 UNION ALL SELECT 'silver', count(*), count(DISTINCT shipment_id) FROM silver_s
 UNION ALL SELECT 'gold', count(*), count(DISTINCT shipment_id) FROM gold"""
+WITHDRAW_LANDING_RUNS_SQL = f"WITH {gold_sql_ctes(without=WITHDRAWN_RUNS)} SELECT * EXCLUDE (copied_at) FROM gold"
+REFRESH_NEW_LANDINGS_SQL = f"""WITH {gold_sql_ctes('old_', CUTOFF_BATCH)}, {GOLD_SQL_CTES}
+SELECT gold.* REPLACE (CASE WHEN old_gold.shipment_id IS NULL OR EXISTS (
+    SELECT 1 FROM shipment_landings l WHERE l.shipment_id = gold.shipment_id AND l._batch > {CUTOFF_BATCH})
+  OR (old_gold.carrier_name, old_gold.region) IS DISTINCT FROM (gold.carrier_name, gold.region)
+  THEN gold.copied_at ELSE TIMESTAMP '{EARLIER_RUN_TS}' END AS copied_at)
+FROM gold LEFT JOIN old_gold ON old_gold.shipment_id = gold.shipment_id"""
+SQL_LAYER_TRACE_SQL = f"""WITH {GOLD_SQL_CTES}
+SELECT b.shipment_id, (SELECT count(*) FROM shipment_landings l WHERE l.shipment_id = b.shipment_id) AS landed_rows,
+  c.carrier_name AS bronze_carrier_name, g.carrier_name AS golden_carrier_name, g.region AS golden_region,
+  b.ship_date AS bronze_ship_date, g.ship_date AS silver_ship_date, b.delivery_date AS bronze_delivery_date,
+  g.delivery_date AS silver_delivery_date, b.status AS bronze_status, g.status AS silver_status,
+  b.weight AS bronze_weight, g.weight AS silver_weight
+FROM bronze_s b JOIN gold g USING (shipment_id) LEFT JOIN bronze_c c ON c.carrier_id = b.carrier_id"""

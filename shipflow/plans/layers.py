@@ -124,6 +124,15 @@ def silver_warehouses(
     return merge.upsert_fill_null(target, source, ["warehouse_id"], ["region"], assume_unique=True)
 
 
+def stamp_warehouses(bronze_warehouses_df: DataFrame, run_ts: datetime, stored: DataFrame | None = None) -> DataFrame:
+    """Silver warehouses with the regions that bronze has now; a stored id keeps its first-seen stamp."""
+    if stored is None:
+        return silver_warehouses(bronze_warehouses_df, run_ts)
+    seen = stored.select("warehouse_id", F.col("copied_at").alias("_seen"))
+    joined = bronze_warehouses_df.select("warehouse_id", "region").join(seen, "warehouse_id", "left")
+    return joined.select("warehouse_id", "region", F.coalesce("_seen", merge.ntz_literal(run_ts)).alias("copied_at"))
+
+
 def cleanse_shipments(
     bronze_shipments_df: DataFrame,
     bronze_carriers_df: DataFrame,

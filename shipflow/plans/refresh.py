@@ -1,9 +1,10 @@
 """The raw-to-gold refresh as one Spark job, run once or on a schedule.
 
-A run checks every merge input before writing anything, writes bronze, silver and gold into
-a new run folder of the layer store, and publishes the run only when every table is
-written. Each layer is read back from its written files, so the big fact table is computed
-once per layer and never recomputed by a later step.
+A run checks its merge keys, works out which shipments its landings change, writes their new
+bronze, silver and gold rows into a new run folder of the layer store, and publishes all layers
+together. Stored shipments are written again only where a carrier's name or a warehouse's region
+changed under them. A row that lands late never replaces a newer version: bronze keeps the landing
+run of every row. Each layer is read back from its written files, so no step recomputes an earlier one.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
-from shipflow.operators.joins import MAX_BROADCAST_ROWS
+from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES, canonical_carrier
+from shipflow.operators import merge
+from shipflow.operators.joins import MAX_BROADCAST_ROWS, rows_at_most
 from shipflow.operators.quality import KeyViolation
 from shipflow.plans import layers
+from shipflow.schemas import SHIPMENT_PAYLOAD
 from shipflow.sources.landing import Landings
 from shipflow.sources.store import LayerStore, PublishedRun, new_run_id
 
@@ -91,6 +94,125 @@ def _rules_text(rules: Rules) -> str:
     return ";".join(f"{needle}={label}" for needle, label in rules)
 
 
+CARRIER_VERSION = ["_batch", "_landed_at", "carrier_name"]
+WAREHOUSE_VERSION = ["_batch", "_landed_at", "region"]
+# Up to this many changed ids are stated in the filter on stored shipments, where Parquet can skip by them.
+LISTED_IDS = 1000
+
+
+def kept_landings(landings: Landings, withdrawn: Sequence[Sequence[int]]) -> Landings:
+    """The landings without the rows of withdrawn landing runs, given as (first, last) pairs."""
+    for first, last in withdrawn:
+        kept = ~F.col("_batch").between(first, last)
+        landings = Landings(landings.shipments.where(kept), landings.carriers.where(kept), landings.warehouses.where(kept))
+    return landings
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What a run found new: bronze rows of the shipments it touched, and all carriers and warehouses.
+
+    Rows carry the landing version that won (_batch, _landed_at). A shipment marked `_deleted` leaves every layer.
+    """
+
+    shipments: DataFrame
+    carriers: DataFrame
+    warehouses: DataFrame
+
+
+def changed_ids(before: DataFrame, after: DataFrame, key: str, value: str) -> DataFrame:
+    """Ids whose value differs between two keyed tables; an id that only one of them has counts as changed."""
+    old = before.select(F.col(key).alias("_old_key"), F.col(value).alias("_old"))
+    new = after.select(F.col(key).alias("_new_key"), F.col(value).alias("_new"))
+    both = old.join(new, F.col("_old_key") == F.col("_new_key"), "full_outer")
+    same = F.col("_old_key").isNotNull() & F.col("_new_key").isNotNull() & F.col("_old").eqNullSafe(F.col("_new"))
+    return both.where(~same).select(F.coalesce("_old_key", "_new_key").alias(key))
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame | None:
+    """Rows whose `key` is among `ids`, or None without ids.
+
+    A few ids become a filter that reaches the scan: bronze files are sorted by carrier, so
+    that only the stretches of the renamed carriers are read. Many ids become a semi-join.
+    """
+    few = [row[0] for row in ids.limit(LISTED_IDS + 1).collect()]
+    if not few:
+        return None
+    return df.where(F.col(key).isin(few)) if len(few) <= LISTED_IDS else df.join(ids, key, "left_semi")
+
+
+def publish_changes(
+    store: LayerStore,
+    previous: PublishedRun | None,
+    changes: Changes,
+    run_ts: datetime,
+    rules: Rules = DEFAULT_CARRIER_RULES,
+    rebuild: bool = False,
+    keep_names: bool = True,
+    **labels,
+) -> PublishedRun:
+    """Carry a run's changes through bronze, silver and gold, and publish the layers together.
+
+    Silver and gold get the touched shipments and those whose carrier's canonical name or warehouse's
+    region changed, all stamped `run_ts`; any other stored row stays as it is. Silver carriers keep names that
+    no carrier has any more unless `keep_names` is off. With `rebuild`, silver and gold are written anew for every shipment.
+    """
+    run_id = new_run_id()
+    parts = {name: list(ids) for name, ids in previous.parts.items()} if previous else {}
+
+    def add(df: DataFrame, layer: str, table: str, whole: bool = False) -> DataFrame:
+        name = f"{layer}.{table}"
+        parts[name] = [run_id] if whole else [*parts.get(name, []), run_id]
+        return store.write(df, run_id, layer, table)
+
+    named = changes.carriers.withColumn("_canonical_name", canonical_carrier("carrier_name", rules))
+    carriers = add(named, "bronze", "dim_carriers", whole=True)
+    if not carriers.where(F.col("_canonical_name").isNull()).isEmpty():
+        raise KeyViolation("NULL key in canonical carrier names (carrier_name)")
+    warehouses = add(changes.warehouses, "bronze", "dim_warehouses", whole=True)
+    # The facts of one carrier lie together in every file, see rows_with_ids.
+    touched = add(changes.shipments.sortWithinPartitions("carrier_id"), "bronze", "fact_shipments")
+
+    def stored(layer: str, table: str) -> DataFrame | None:
+        return store.read(layer, table, previous, stored=True) if previous else None
+
+    names = stored("silver", "dim_carriers")
+    if names is not None and not keep_names:
+        names = names.join(carriers.select(F.col("_canonical_name").alias("carrier_name")), "carrier_name", "left_semi")
+    add(layers.silver_carriers(carriers, run_ts, names, rules), "silver", "dim_carriers", whole=True)
+    regions = layers.stamp_warehouses(warehouses, run_ts, stored("silver", "dim_warehouses"))
+    regions = add(regions, "silver", "dim_warehouses", whole=True)
+
+    gone = F.coalesce("_deleted", F.lit(False))
+    facts = touched.where(~gone).select(*SHIPMENT_PAYLOAD)
+    if previous:
+        bronze = stored("bronze", "fact_shipments").select(*SHIPMENT_PAYLOAD)
+        if rebuild:
+            beneath = [bronze]
+        else:
+            renamed = changed_ids(stored("bronze", "dim_carriers"), carriers, "carrier_id", "_canonical_name")
+            moved = changed_ids(stored("bronze", "dim_warehouses"), warehouses, "warehouse_id", "region")
+            found = (rows_with_ids(bronze, renamed, "carrier_id"), rows_with_ids(bronze, moved, "warehouse_id"))
+            beneath = [rows for rows in found if rows is not None]
+        if beneath:
+            others = reduce(DataFrame.unionByName, beneath).join(touched.select("shipment_id"), "shipment_id", "left_anti")
+            facts = facts.unionByName(others.dropDuplicates(["shipment_id"]) if len(beneath) > 1 else others)
+    deleted = touched.where(gone).select("shipment_id", "_deleted")
+    small = rows_at_most(carriers), rows_at_most(warehouses)
+    silver = layers.cleanse_shipments(facts, carriers, run_ts, rules, small_carriers=small[0])
+    silver = add(silver.unionByName(deleted, allowMissingColumns=True), "silver", "fact_shipments", whole=rebuild)
+    # Gold takes what silver stamped after the last run; only this run's files can hold such rows.
+    newer = silver.where(F.col("copied_at") > merge.ntz_literal(previous.run_ts if previous else merge.EPOCH))
+    gold = layers.gold_rows(newer, regions, small[1])
+    add(gold.unionByName(silver.where(gone).select("shipment_id", "_deleted"), allowMissingColumns=True), "gold", "obt_shipments", whole=rebuild)
+    return store.publish(run_id, run_ts, parts, rules=_rules_text(rules), **labels)
+
+
+def require_later(run_ts: datetime, previous: PublishedRun | None) -> None:
+    if previous is not None and run_ts <= previous.run_ts:
+        raise RunClockError(f"run clock {run_ts} is not later than the last run's {previous.run_ts}")
+
+
 def refresh(
     spark: SparkSession,
     landings: Landings,
@@ -100,91 +222,81 @@ def refresh(
     last_batch: int | None = None,
     rebuild: bool = False,
 ) -> RefreshResult:
-    """Merge landed rows into bronze, derive silver and gold from it and publish them together.
-
-    The landings may hold every row ever landed or only what landed since the last run: bronze
-    tables are merged into the previous published run's, so earlier shipments stay. Silver and
-    gold facts are derived from the whole bronze table, which takes one join with the
-    previous run, not one for each layer. With `rebuild`, silver carriers are rebuilt instead of merged too, which
-    is how a rule change is backfilled over the whole history. Raises before writing anything
-    when a merge key or a canonical carrier name is NULL, or when `run_ts` does not move forward.
+    """Merge landed rows into the stored layers and publish the new state of all of them.
+
+    The landings may hold every row ever landed or only what landed since the last run, in any order: of
+    a shipment's or carrier's versions the latest landing wins, of a warehouse's the first, stored
+    ones included. Rows of withdrawn landing runs are passed over. With `rebuild`, silver and gold are derived
+    anew from all of bronze. Raises before anything is published when a merge key or a canonical
+    carrier name is NULL, or when `run_ts` does not move forward.
     """
     store.declare()
     previous = store.latest()
-    if previous is not None and run_ts <= previous.run_ts:
-        raise RunClockError(f"run clock {run_ts} is not later than the last run's {previous.run_ts}")
-
-    # Every check before any write, in one job.
-    checks = preflight(landings, rules)
-    checks.raise_problems()
+    require_later(run_ts, previous)
+    withdrawn = previous.withdrawn or [] if previous else []
+    landings = kept_landings(landings, withdrawn)
+    preflight(landings, rules, check_names=False).raise_problems()
+
+    version = ["_batch", "_landed_at"]
+    carriers = landings.carriers.select("carrier_id", "carrier_name", *version)
+    warehouses = landings.warehouses.select("warehouse_id", "region", *version)
+    shipments = landings.shipments.select(*SHIPMENT_PAYLOAD, *version)
+    if previous:
+        carriers = carriers.unionByName(store.read("bronze", "dim_carriers", previous, stored=True).select(*carriers.columns))
+        warehouses = warehouses.unionByName(store.read("bronze", "dim_warehouses", previous, stored=True).select(*warehouses.columns))
+        known = store.read("bronze", "fact_shipments", previous, stored=True).select(*shipments.columns)
+        shipments = shipments.unionByName(known.join(shipments.select("shipment_id"), "shipment_id", "left_semi"))
+    changes = Changes(
+        merge.stamp_load_time(merge.latest_per_key(shipments, ["shipment_id"], layers.SHIPMENT_VERSION_ORDER), run_ts),
+        merge.latest_per_key(carriers, ["carrier_id"], CARRIER_VERSION),
+        merge.earliest_per_key(warehouses, ["warehouse_id"], WAREHOUSE_VERSION),
+    )
+    run = publish_changes(store, previous, changes, run_ts, rules, rebuild, keep_names=not rebuild, last_batch=last_batch, withdrawn=withdrawn)
+    return RefreshResult(run, store.read("gold", "obt_shipments", run))
 
-    def target(layer: str, table: str) -> DataFrame | None:
-        return store.read(layer, table, previous) if previous is not None else None
 
-    b_carriers_plan = layers.bronze_carriers(landings.carriers, target("bronze", "dim_carriers"))
-    if previous is not None:
-        # Names kept from earlier runs count too: the merged table is the silver key source.
-        canonical = layers.canonical_carrier_dimension(b_carriers_plan, rules)
-        if not canonical.where(F.col("carrier_name").isNull()).isEmpty():
-            raise KeyViolation("NULL key in canonical carrier names (carrier_name)")
+def withdraw_runs(
+    spark: SparkSession,
+    landings: Landings,
+    store: LayerStore,
+    first: int,
+    last: int,
+    run_ts: datetime,
+    rules: Rules = DEFAULT_CARRIER_RULES,
+) -> RefreshResult:
+    """Take landing runs `first` to `last` back and repair every layer as if they had never landed.
 
-    run_id = new_run_id()
-    small_carriers = checks.small_carriers
-    small_warehouses = checks.small_warehouses
-
-    b_carriers = store.write(b_carriers_plan, run_id, "bronze", "dim_carriers")
-    b_warehouses = store.write(
-        layers.bronze_warehouses(landings.warehouses, target("bronze", "dim_warehouses")),
-        run_id,
-        "bronze",
-        "dim_warehouses",
-    )
-    b_shipments = store.write(
-        layers.bronze_shipments(landings.shipments, run_ts, target("bronze", "fact_shipments")),
-        run_id,
-        "bronze",
-        "fact_shipments",
-    )
-    merge_silver = not rebuild
-    s_carriers = store.write(
-        layers.silver_carriers(b_carriers, run_ts, target("silver", "dim_carriers") if merge_silver else None, rules),
-        run_id,
-        "silver",
-        "dim_carriers",
-    )
-    s_warehouses = store.write(
-        layers.silver_warehouses(b_warehouses, run_ts, target("silver", "dim_warehouses")),
-        run_id,
-        "silver",
-        "dim_warehouses",
-    )
-    s_shipments = store.write(
-        layers.silver_shipments(
-            b_shipments,
-            b_carriers,
-            run_ts,
-            None,
-            rules,
-            small_carriers=small_carriers,
-        ),
-        run_id,
-        "silver",
-        "fact_shipments",
-    )
-    gold = store.write(
-        layers.gold_shipments(
-            s_shipments,
-            s_warehouses,
-            None,
-            small_warehouses=small_warehouses,
-        ),
-        run_id,
-        "gold",
-        "obt_shipments",
+    `landings` holds the whole landing history, from which shipments, carriers and warehouses get back the
+    version that they had without those runs; one known from them alone disappears. Only shipments whose current
+    version comes from a withdrawn run are looked up and written again. The withdrawal is published with
+    the repaired layers, and later refreshes pass the runs over.
+    """
+    previous = store.latest()
+    if previous is None:
+        raise ValueError("nothing is published yet")
+    require_later(run_ts, previous)
+    withdrawn = previous.withdrawn or []
+    if first <= last and [first, last] not in withdrawn:
+        withdrawn = [*withdrawn, [first, last]]
+    kept = kept_landings(landings, withdrawn)
+    faulty = F.col("_batch").between(first, last)
+    hit = store.read("bronze", "fact_shipments", previous, stored=True).where(faulty).select("shipment_id")
+    rest = kept.shipments.join(hit, "shipment_id", "left_semi")
+    rest = merge.latest_per_key(rest, ["shipment_id"], layers.SHIPMENT_VERSION_ORDER)
+    gone = hit.join(rest.select("shipment_id"), "shipment_id", "left_anti").withColumn("_deleted", F.lit(True))
+
+    def without(table: str, landed: DataFrame, key: str, one_per_key, version: list[str]) -> DataFrame:
+        stored = store.read("bronze", table, previous, stored=True).select(*landed.columns)
+        again = one_per_key(landed.join(stored.where(faulty).select(key), key, "left_semi"), [key], version)
+        return stored.where(~faulty).unionByName(again)
+
+    changes = Changes(
+        merge.stamp_load_time(rest.unionByName(gone, allowMissingColumns=True), run_ts),
+        without("dim_carriers", kept.carriers, "carrier_id", merge.latest_per_key, CARRIER_VERSION),
+        without("dim_warehouses", kept.warehouses, "warehouse_id", merge.earliest_per_key, WAREHOUSE_VERSION),
     )
-    del s_carriers  # written for the silver layer; gold does not read it
-    run = store.publish(run_id, run_ts, last_batch, _rules_text(rules))
-    return RefreshResult(run, gold)
+    run = publish_changes(store, previous, changes, run_ts, rules, keep_names=False, last_batch=previous.last_batch, withdrawn=withdrawn)
+    return RefreshResult(run, store.read("gold", "obt_shipments", run))
 
 
 def run_clock(first_run: datetime, interval: timedelta, batch: int) -> datetime:

@@ -5,6 +5,7 @@ changes its column types fails loudly instead of silently changing the plan.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -110,3 +111,22 @@ LAYER_TABLES: dict[str, dict[str, StructType]] = {
     },
     "gold": {"obt_shipments": GOLD_SHIPMENTS},
 }
+
+# Columns that the store keeps beside a table's own: the landing version that a bronze row comes from,
+# and the canonical name that a carrier's facts were last written with.
+_VERSION = [("_batch", LongType()), ("_landed_at", TimestampNTZType())]
+STORED_COLUMNS: dict[tuple[str, str], StructType] = {
+    ("bronze", "dim_carriers"): _schema(*_VERSION, ("_canonical_name", StringType())),
+    ("bronze", "dim_warehouses"): _schema(*_VERSION),
+    ("bronze", "fact_shipments"): _schema(*_VERSION),
+}
+# Tables that grow with the shipments. A run adds only changed rows to them; `_deleted` marks a key that is gone.
+FACT_KEY = "shipment_id"
+FACT_TABLES = [("bronze", "fact_shipments"), ("silver", "fact_shipments"), ("gold", "obt_shipments")]
+
+
+def stored_schema(layer: str, table: str) -> StructType:
+    """The columns of a table's files: its own and those that the store adds."""
+    extra = STORED_COLUMNS.get((layer, table), StructType([])).fields
+    deleted = [StructField("_deleted", BooleanType(), True)] if (layer, table) in FACT_TABLES else []
+    return StructType(LAYER_TABLES[layer][table].fields + extra + deleted)

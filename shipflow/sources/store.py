@@ -1,25 +1,34 @@
 """Run-versioned layer storage with all-or-nothing publication.
 
 Plain Parquet has no transactions, and overwriting a path that a plan is still reading
-destroys the data. So every refresh writes its tables into a new run folder and then
-publishes the run by appending one row to the store's manifest. Readers resolve tables
-through the latest published run, so they see either the previous complete run or the new
-one, never a mix; a run that fails before publishing leaves nothing visible.
+destroys the data. So every refresh writes into a new run folder and then publishes the run by
+adding one row to the store's manifest. Readers resolve all tables through the latest published
+run, so they see either the previous complete run or the new one, never a mix; a run that fails
+before publishing leaves nothing visible.
+
+A manifest row names the folders that make up each table. Small tables have one. The shipment
+tables have a snapshot and the changed rows of the runs since: the newest row of a shipment
+counts, and a run costs what it changes, not what is stored. `compact` replaces such a chain by
+one new snapshot.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from shipflow.schemas import LAYER_TABLES
+from shipflow.operators.merge import latest_per_key
+from shipflow.schemas import FACT_KEY, FACT_TABLES, LAYER_TABLES, stored_schema
 
+PARTS = MapType(StringType(), ArrayType(StringType()))
 MANIFEST_SCHEMA = StructType(
     [
         StructField("run_seq", LongType(), False),
@@ -27,6 +36,9 @@ MANIFEST_SCHEMA = StructType(
         StructField("run_ts", TimestampNTZType(), False),
         StructField("last_batch", LongType(), True),
         StructField("rules", StringType(), True),
+        StructField("parts", PARTS, True),
+        StructField("withdrawn", ArrayType(ArrayType(LongType())), True),
+        StructField("trigger", LongType(), True),
     ]
 )
 
@@ -58,18 +70,42 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 
 @dataclass(frozen=True)
 class PublishedRun:
+    """One row of the manifest.
+
+    `parts` maps "layer.table" to the run folders that hold it, oldest first; `withdrawn` lists
+    ranges of landing runs that count as never landed; `trigger` is the last streaming trigger
+    whose rows are in.
+    """
+
     run_seq: int
     run_id: str
     run_ts: datetime
-    last_batch: int | None
+    last_batch: int | None = None
+    rules: str | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    withdrawn: list[list[int]] = field(default_factory=list)
+    trigger: int | None = None
+
+
+def newest_rows(snapshot: DataFrame, changes: list[DataFrame], key: str = FACT_KEY) -> DataFrame:
+    """A snapshot with later changes applied: the last change of a key replaces its row, or removes it.
+
+    Only the changes are shuffled to find each key's last one. The snapshot's rows stay where they are
+    while the changes are small enough for Spark to broadcast their keys.
+    """
+    numbered = reduce(DataFrame.unionByName, [df.withColumn("_part", F.lit(i)) for i, df in enumerate(changes)])
+    last = latest_per_key(numbered, [key], ["_part"]).drop("_part")
+    return snapshot.join(numbered.select(key), key, "left_anti").unionByName(last).where(~F.coalesce("_deleted", F.lit(False)))
 
 
 class LayerStore:
-    """Layer tables under one root folder: `<root>/<layer>/<table>/run=<run_id>/`."""
+    """Layer tables under one root folder: `<root>/<layer>/<table>/run=<run_id>/`. One writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
+        self._retired: list[str] = []
 
     @property
     def manifest_path(self) -> str:
@@ -78,76 +114,101 @@ class LayerStore:
     def table_path(self, run_id: str, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/run={run_id}"
 
-    @property
-    def layout_path(self) -> str:
-        return f"{self.root}/_layout"
-
     def declare(self) -> None:
-        """Declare the four layers and their tables if absent; safe to repeat.
-
-        Writes the store's layout (layer, table, schema as JSON) and an empty manifest. Before
-        the first publication a table reads as empty with its declared schema, so a first run
-        reads its targets like any later run, without writing empty files for every table.
-        """
-        if self._exists(self.manifest_path):
-            return
-        layout = [
-            (layer, table, schema.json()) for layer, tables in LAYER_TABLES.items() for table, schema in tables.items()
-        ]
-        self.spark.createDataFrame(layout, "layer string, table_name string, schema_json string").coalesce(1).write.mode(
-            "ignore"
-        ).parquet(self.layout_path)
-        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest_path)
+        """Create the store if absent; safe to repeat. Its tables then read as empty, with their schemas."""
+        if not self._exists(self.manifest_path):
+            self.spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1).write.mode("ignore").parquet(f"{self.manifest_path}/seq=0")
 
     def _exists(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(path).schema
+            self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
             return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return False
             raise
 
-    def _manifest(self) -> DataFrame | None:
-        if not self._exists(self.manifest_path):
-            return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-
     def latest(self) -> PublishedRun | None:
         """The most recently published run, or None before the first publication."""
-        manifest = self._manifest()
-        if manifest is None:
+        if not self._exists(self.manifest_path):
             return None
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         row = manifest.orderBy(F.col("run_seq").desc()).first()
         if row is None:
             return None
-        return PublishedRun(row["run_seq"], row["run_id"], row["run_ts"], row["last_batch"])
+        return PublishedRun(**{name: row[name] for name in MANIFEST_SCHEMA.names})
+
+    def read(self, layer: str, table: str, run: PublishedRun | None = None, stored: bool = False) -> DataFrame:
+        """A layer table as of a published run (the latest by default); empty before any run.
 
-    def read(self, layer: str, table: str, run: PublishedRun | None = None) -> DataFrame:
-        """A layer table as of a published run (the latest by default); empty before any run."""
+        With `stored`, the columns that the store keeps beside the table's own come along.
+        """
         run = run or self.latest()
-        schema = LAYER_TABLES[layer][table]
-        if run is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.table_path(run.run_id, layer, table))
+        schema = stored_schema(layer, table)
+        parts = run.parts.get(f"{layer}.{table}", []) if run else []
+        frames = [self.spark.read.schema(schema).parquet(self.table_path(part, layer, table)) for part in parts]
+        if not frames:
+            df = self.spark.createDataFrame([], schema)
+        elif len(frames) == 1:
+            df = frames[0].where(~F.coalesce("_deleted", F.lit(False))) if "_deleted" in schema.names else frames[0]
+        else:
+            df = newest_rows(frames[0], frames[1:])
+        return df.drop("_deleted") if stored else df.select(*LAYER_TABLES[layer][table].names)
 
     def write(self, df: DataFrame, run_id: str, layer: str, table: str) -> DataFrame:
-        """Write one table of an unpublished run and return it read back from storage.
+        """Write one table, or the changed rows of one, for an unpublished run; return it read back.
 
         Reading back cuts the lineage, so later layers start from the written files instead of
-        recomputing the plan that produced them.
+        recomputing the plan that produced them. Columns of the store that `df` lacks are NULL.
         """
         path = self.table_path(run_id, layer, table)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(LAYER_TABLES[layer][table]).parquet(path)
+        schema = stored_schema(layer, table)
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in df.columns}
+        df.withColumns(missing).select(*schema.names).write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def publish(self, run_id: str, run_ts: datetime, last_batch: int | None = None, rules: str | None = None) -> PublishedRun:
-        """Make a fully written run visible to readers (one manifest append)."""
+    def publish(self, run_id: str, run_ts: datetime, parts: dict[str, list[str]], **labels) -> PublishedRun:
+        """Make a fully written run visible to readers, all tables at once.
+
+        The manifest entry of a run number can be written only once, so of two runs that were started
+        together one fails here instead of hiding the other.
+        """
         latest = self.latest()
-        seq = (latest.run_seq + 1) if latest else 1
-        row = [(seq, run_id, run_ts, last_batch, rules)]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return PublishedRun(seq, run_id, run_ts, last_batch)
+        run = PublishedRun((latest.run_seq + 1) if latest else 1, run_id, run_ts, parts=parts, **labels)
+        row = self.spark.createDataFrame([tuple(getattr(run, name) for name in MANIFEST_SCHEMA.names)], MANIFEST_SCHEMA)
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/seq={run.run_seq}")
+        return run
+
+    def compact(self) -> PublishedRun:
+        """Replace the folders of each shipment table by one snapshot, published together, rows unchanged.
+
+        Folders that this object wrote itself and that the snapshot replaces are removed at the next
+        compaction, when readers of the state before this one have had that long to finish.
+        """
+        run = self.latest()
+        run_id = new_run_id()
+        parts, replaced = dict(run.parts), []
+        for layer, table in FACT_TABLES:
+            old = run.parts.get(f"{layer}.{table}", [])
+            if len(old) > 1:
+                self.write(self.read(layer, table, run, stored=True), run_id, layer, table)
+                parts[f"{layer}.{table}"] = [run_id]
+                replaced += [self.table_path(part, layer, table) for part in old]
+        if not replaced:
+            return run
+        labels = {name: getattr(run, name) for name in ("last_batch", "rules", "withdrawn", "trigger")}
+        published = self.publish(run_id, run.run_ts, parts, **labels)
+        self._remove(self._retired)
+        self._retired = [path for path in replaced if path in self._written]
+        return published
+
+    def _remove(self, paths: list[str]) -> None:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in paths:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            self._written.discard(path)
 
 
 def new_run_id() -> str:
