@@ -9,7 +9,7 @@ run of every row. Each layer is read back from its written files, so no step rec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -149,6 +149,7 @@ def publish_changes(
     rules: Rules = DEFAULT_CARRIER_RULES,
     rebuild: bool = False,
     keep_names: bool = True,
+    before_publishing: Callable[[DataFrame], None] | None = None,
     **labels,
 ) -> PublishedRun:
     """Carry a run's changes through bronze, silver and gold, and publish the layers together.
@@ -156,6 +157,7 @@ def publish_changes(
     Silver and gold get the touched shipments and those whose carrier's canonical name or warehouse's
     region changed, all stamped `run_ts`; any other stored row stays as it is. Silver carriers keep names that
     no carrier has any more unless `keep_names` is off. With `rebuild`, silver and gold are written anew for every shipment.
+    `before_publishing` gets the run's gold rows while readers still see the state before.
     """
     run_id = new_run_id()
     parts = {name: list(ids) for name, ids in previous.parts.items()} if previous else {}
@@ -204,7 +206,10 @@ def publish_changes(
     # Gold takes what silver stamped after the last run; only this run's files can hold such rows.
     newer = silver.where(F.col("copied_at") > merge.ntz_literal(previous.run_ts if previous else merge.EPOCH))
     gold = layers.gold_rows(newer, regions, small[1])
-    add(gold.unionByName(silver.where(gone).select("shipment_id", "_deleted"), allowMissingColumns=True), "gold", "obt_shipments", whole=rebuild)
+    gold = gold.unionByName(silver.where(gone).select("shipment_id", "_deleted"), allowMissingColumns=True)
+    gold = add(gold, "gold", "obt_shipments", whole=rebuild)
+    if before_publishing:
+        before_publishing(gold)
     return store.publish(run_id, run_ts, parts, rules=_rules_text(rules), **labels)
 
 

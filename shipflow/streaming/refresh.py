@@ -1,37 +1,32 @@
-"""Incremental layers from the landing streams: bronze upsert, gold refresh and live KPIs.
+"""Incremental layers from the landing streams: bronze upsert, silver and gold refresh and live KPIs.
 
 The current version of every key lives in Spark's state store: a streaming aggregation keeps
 the greatest version struct per shipment and carrier and the earliest per warehouse, so a
 late row with an older batch can never win, whatever order files arrive in. In update mode
-each trigger emits only the keys it touched, with their current version; `foreachBatch`
-turns those into changed bronze, gold and KPI rows. Outputs go to per-batch folders
-(`BatchFolders`), so a replayed trigger rewrites its own folders, and a completed trigger is
-skipped. The current table is the newest batch's row per key.
+each trigger emits only the keys it touched, with their current version. `foreachBatch` carries these
+through the layer store like any refresh (`plans.refresh.publish_changes`): a trigger adds its changed
+rows to bronze, silver and gold and reads stored shipments only where a carrier or warehouse changed.
+All layers of a trigger are published together with its number, so a replayed trigger is skipped or starts over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from shipflow import schemas
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
 from shipflow.functions.metrics import TOTAL_COLUMNS, kpi_totals, kpis_from_totals
-from shipflow.operators.merge import latest_per_key, stamp_load_time
+from shipflow.operators.merge import latest_per_key, replace_rows, stamp_load_time
 from shipflow.operators.quality import KeyViolation
 from shipflow.plans import layers
+from shipflow.plans.refresh import Changes, publish_changes
 from shipflow.schemas import SHIPMENT_PAYLOAD
+from shipflow.sources.store import LayerStore, PublishedRun
 from shipflow.streaming.batch_folders import BatchFolders, BatchMarkers
 
 Rules = Sequence[tuple[str, str]]
@@ -41,8 +36,6 @@ BRONZE_STATE = StructType(
     [f for f in schemas.SHIPMENT_LANDING.fields if f.name in SHIPMENT_PAYLOAD]
     + [f for f in schemas.SHIPMENT_LANDING.fields if f.name in ("_batch", "_landed_at")]
 )
-CARRIER_STATE = StructType([StructField("carrier_id", StringType()), StructField("carrier_name", StringType())])
-WAREHOUSE_STATE = StructType([StructField("warehouse_id", StringType()), StructField("region", StringType())])
 KPI_DELTA = StructType(
     [StructField(c, LongType()) for c in TOTAL_COLUMNS if c != "sum_weight"]
     + [StructField("sum_weight", DecimalType(38, 6))]
@@ -57,11 +50,9 @@ def _current(log: BatchFolders, keys: list[str], before: int | None = None) -> D
     return latest_per_key(log.read(before), keys, ["batch_id"]).drop("batch_id")
 
 
-def _current_of(log: BatchFolders, ids: DataFrame, before: int | None = None) -> DataFrame:
-    """Current rows of the given shipment ids only: the log is narrowed to those ids (a
-    semi-join) before the newest row per id is picked, so only touched ids are shuffled."""
-    rows = log.read(before).join(ids.select("shipment_id").distinct(), "shipment_id", "left_semi")
-    return latest_per_key(rows, ["shipment_id"], ["batch_id"]).drop("batch_id")
+def _save_state(updates: DataFrame) -> None:
+    """A trigger that is replayed although its results are in must still save its part of the state store."""
+    updates.write.format("noop").mode("append").save()
 
 
 def _shipment_versions(stream: DataFrame) -> DataFrame:
@@ -93,6 +84,7 @@ def run_bronze_upsert(spark: SparkSession, shipments: DataFrame, out_dir: str) -
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if markers.done(batch_id):
+            _save_state(batch)
             return
         _refuse_null_keys(batch, "shipment_id", "shipment landings")
         log.write(_flatten_shipments(batch), batch_id)
@@ -123,85 +115,81 @@ def _current_versions(envelope: DataFrame) -> DataFrame:
 
 
 class IncrementalRefresh:
-    """State and outputs of the streaming raw-to-gold refresh under one folder."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, rules: Rules = DEFAULT_CARRIER_RULES):
-        self.spark = spark
+    """The streaming raw-to-gold refresh, with its layers, progress and KPI totals under one folder.
+
+    After every `compact_every` triggers the shipment tables are replaced by one snapshot each, so that
+    readers never merge more than that many later triggers; 0 never compacts. With `track_kpis`, each
+    trigger also writes by how much it changed the KPI totals, for which it looks up the gold rows it replaces.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        rules: Rules = DEFAULT_CARRIER_RULES,
+        compact_every: int = 5,
+        track_kpis: bool = False,
+    ):
         self.out_dir = out_dir.rstrip("/")
         self.rules = rules
-        self.bronze = BatchFolders(spark, f"{self.out_dir}/bronze_shipments", BRONZE_STATE)
-        self.carriers = BatchFolders(spark, f"{self.out_dir}/bronze_carriers", CARRIER_STATE)
-        self.warehouses = BatchFolders(spark, f"{self.out_dir}/bronze_warehouses", WAREHOUSE_STATE)
-        self.gold = BatchFolders(spark, f"{self.out_dir}/gold", schemas.GOLD_SHIPMENTS)
+        self.compact_every = compact_every
+        self.track_kpis = track_kpis
+        self.store = LayerStore(spark, f"{self.out_dir}/layers")
         self.kpi = BatchFolders(spark, f"{self.out_dir}/kpi_deltas", KPI_DELTA)
-        self.markers = BatchMarkers(spark, f"{self.out_dir}/_done")
+
+    def compact_if_due(self) -> None:
+        """Compact after every so many triggers. A stop in between leaves it due at the next start."""
+        run = self.store.latest()
+        if self.compact_every and run is not None and (run.trigger + 1) % self.compact_every == 0:
+            self.store.compact()
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one trigger's changed keys into bronze, gold and the KPI totals."""
-        if self.markers.done(batch_id):
+        """Merge one trigger's changed keys into all layers."""
+        previous = self.store.latest()
+        if previous is not None and previous.trigger >= batch_id:
+            _save_state(updates)
             return
         updates = updates.persist()
         _refuse_null_keys(updates, "key", "landings (shipment, carrier or warehouse id)")
+        now = datetime.now().replace(microsecond=0)
+        run_ts = max(now, previous.run_ts + timedelta(seconds=1)) if previous else now
         ships = _flatten_shipments(updates.where(F.col("kind") == "shipment").withColumnRenamed("key", "shipment_id"))
         carriers = updates.where(F.col("kind") == "carrier").select(
-            F.col("key").alias("carrier_id"), F.col("v.name").alias("carrier_name")
+            F.col("key").alias("carrier_id"), F.col("v.name").alias("carrier_name"), "v._batch", "v._landed_at"
         )
-        warehouses = updates.where(F.col("kind") == "warehouse").select(
-            F.col("key").alias("warehouse_id"), F.col("first.region").alias("region")
-        )
-        self.bronze.write(ships, batch_id)
-        self.carriers.write(carriers, batch_id)
-        self.warehouses.write(warehouses, batch_id)
+        warehouses = updates.where(F.col("kind") == "warehouse").select(F.col("key").alias("warehouse_id"), "first.region", "first._batch", "first._landed_at")
+        changes = Changes(stamp_load_time(ships, run_ts), self._merged(carriers, "dim_carriers", previous), self._merged(warehouses, "dim_warehouses", previous))
+
+        def write_kpis(gold: DataFrame) -> None:
+            signed = gold.withColumn("_sign", F.lit(1))
+            if previous is not None:
+                replaced = self.store.read("gold", "obt_shipments", previous).join(gold.select("shipment_id"), "shipment_id", "left_semi")
+                signed = signed.unionByName(replaced.withColumn("_sign", F.lit(-1)), allowMissingColumns=True)
+            self.kpi.write(kpi_totals(signed, F.col("_sign")), batch_id)
+
+        check = write_kpis if self.track_kpis else None
+        publish_changes(self.store, previous, changes, run_ts, self.rules, before_publishing=check, trigger=batch_id)
         updates.unpersist()
-        # Continue from the written files: the trigger's aggregation ran once, above.
-        ships = self.bronze.read_batch(batch_id)
-        carriers = self.carriers.read_batch(batch_id)
-        warehouses = self.warehouses.read_batch(batch_id)
-
-        upto = batch_id + 1
-        current_carriers = _current(self.carriers, ["carrier_id"], upto)
-        current_warehouses = _current(self.warehouses, ["warehouse_id"], upto)
-        dims_changed = not (carriers.isEmpty() and warehouses.isEmpty())
-        if dims_changed:
-            # Facts of older shipments whose carrier or warehouse changed in this trigger are
-            # re-derived too, even when no new row of theirs arrived. Candidates are ids with
-            # any logged version referencing a changed id; their current rows decide.
-            log = self.bronze.read(upto)
-            candidates = reduce(
-                DataFrame.unionByName,
-                [
-                    ships.select("shipment_id"),
-                    log.join(carriers.select("carrier_id"), "carrier_id", "left_semi").select("shipment_id"),
-                    log.join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi").select("shipment_id"),
-                ],
-            )
-            current = _current_of(self.bronze, candidates, upto)
-            changed_ref = current.join(carriers.select("carrier_id"), "carrier_id", "left_semi").unionByName(
-                current.join(warehouses.select("warehouse_id"), "warehouse_id", "left_semi")
-            )
-            touched = ships.select("shipment_id").unionByName(changed_ref.select("shipment_id"))
-            affected = current.join(touched.distinct(), "shipment_id", "left_semi")
-        else:
-            affected = ships
-        run_ts = datetime.now().replace(microsecond=0)
-        silver = layers.cleanse_shipments(affected.select(*SHIPMENT_PAYLOAD), current_carriers, run_ts, self.rules)
-        warehouses_silver = stamp_load_time(current_warehouses, run_ts)
-        self.gold.write(layers.gold_rows(silver, warehouses_silver), batch_id)
-        new_gold = self.gold.read_batch(batch_id)
-
-        old_gold = _current_of(self.gold, new_gold, batch_id)
-        signed = new_gold.withColumn("_sign", F.lit(1)).unionByName(old_gold.withColumn("_sign", F.lit(-1)))
-        delta = kpi_totals(signed, F.col("_sign"))
-        self.kpi.write(delta.select(*[f.name for f in KPI_DELTA.fields]), batch_id)
-        self.markers.mark(batch_id)
+        self.compact_if_due()
+
+    def _merged(self, updates: DataFrame, table: str, previous: PublishedRun | None) -> DataFrame:
+        """All current rows of a dimension: the trigger's own, and stored ones that it did not touch."""
+        if previous is None:
+            return updates
+        stored = self.store.read("bronze", table, previous, stored=True).select(*updates.columns)
+        return replace_rows(stored, updates, updates.columns[:1], assume_unique=True)
 
     def run(self, shipments: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> None:
+        """Process everything that has landed, resuming where the last run stopped."""
+        self.store.declare()
+        self.compact_if_due()
         versions = _current_versions(_envelope(shipments, carriers, warehouses))
         _run(versions.writeStream.outputMode("update").foreachBatch(self.apply), f"{self.out_dir}/_checkpoint")
 
     def current_gold(self) -> DataFrame:
-        return _current(self.gold, ["shipment_id"])
+        return self.store.read("gold", "obt_shipments")
 
     def current_kpis(self) -> DataFrame:
-        totals = self.kpi.read().agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTAL_COLUMNS])
-        return kpis_from_totals(totals)
+        run = self.store.latest()
+        deltas = self.kpi.read(run.trigger + 1 if run else 0)
+        return kpis_from_totals(deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTAL_COLUMNS]))

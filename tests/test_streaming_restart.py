@@ -1,15 +1,19 @@
 """Streaming jobs over a raw folder that fills up between runs, with small triggers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shipflow.jobs.common import RUN_TS
+from shipflow.jobs.streams import replay_in_triggers
 from shipflow.plans.layers import bronze_shipments, gold_from_landings
 from shipflow.schemas import SHIPMENT_PAYLOAD
 from shipflow.sources.landing import (
     CARRIERS,
+    LANDING_SCHEMAS,
     SHIPMENTS,
     WAREHOUSES,
     append_batches,
+    landing_stream,
     raw_table_stream,
     read_landings,
 )
@@ -55,3 +59,47 @@ def test_bronze_upsert_stream_ignores_arrival_order(spark, small_dir, tmp_path):
     got = run_bronze_upsert(spark, raw_table_stream(spark, f"{raw}/{SHIPMENTS}", SHIPMENTS, 200), out)
     want = bronze_shipments(land.shipments, RUN_TS).select(*SHIPMENT_PAYLOAD)
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_compaction_never_changes_the_current_rows(spark, small_dir, tmp_path, compact_every):
+    land = read_landings(spark, small_dir)
+    refresh = replay_in_triggers(spark, small_dir, str(tmp_path), runs=450, compact_every=compact_every)
+    want = gold_from_landings(land.shipments, land.carriers, land.warehouses, RUN_TS).drop("copied_at")
+    assert _rows(refresh.current_gold().drop("copied_at")) == _rows(want)
+    run = refresh.store.latest()
+    assert run.trigger == 2
+    assert len(run.parts["gold.obt_shipments"]) == len(run.parts["bronze.fact_shipments"]) == {0: 3, 1: 1, 2: 2}[compact_every]
+
+
+def test_a_stop_during_compaction_loses_and_repeats_nothing(spark, tmp_path):
+    """A made-up carrier is renamed while no shipment arrives; the job stops before the snapshot is published."""
+    t0 = RUN_TS
+    ships = [(f"S{i}", "O", f"CR-{i % 2}", "WH-1", "2026-03-01", None, "PENDING", 1.0, 1, t0) for i in range(4)]
+    raw, out = str(tmp_path / "raw"), str(tmp_path / "out")
+
+    def land(batch, shipments=(), carriers=(), warehouses=()):
+        for table, rows in ((SHIPMENTS, shipments), (CARRIERS, carriers), (WAREHOUSES, warehouses)):
+            spark.createDataFrame(list(rows), LANDING_SCHEMAS[table]).write.parquet(f"{raw}/{table}-{batch}.parquet")
+
+    def run(refresh):
+        refresh.run(*(landing_stream(spark, raw, table) for table in (SHIPMENTS, CARRIERS, WAREHOUSES)))
+
+    land(1, ships, [("CR-0", "Acme", 1, t0), ("CR-1", "DHL", 1, t0)], [("WH-1", "North", 1, t0)])
+    run(IncrementalRefresh(spark, out, compact_every=2))
+    land(2, carriers=[("CR-0", "Fedex", 2, t0)])
+    stopped = IncrementalRefresh(spark, out, compact_every=2)
+
+    def stop():
+        raise RuntimeError("made-up stop")
+
+    stopped.store.compact = stop
+    with pytest.raises(Exception, match="made-up stop"):
+        run(stopped)
+    again = IncrementalRefresh(spark, out, compact_every=2)
+    assert len(again.store.latest().parts["silver.fact_shipments"]) == 2
+    run(again)
+    assert len(again.store.latest().parts["silver.fact_shipments"]) == 1
+    silver = again.store.read("silver", "fact_shipments").collect()
+    assert sorted((r.shipment_id, r.carrier_name) for r in silver) == [("S0", "FedEx"), ("S1", "DHL"), ("S2", "FedEx"), ("S3", "DHL")]
+    assert {r.carrier_name for r in again.store.read("silver", "dim_carriers").collect()} == {"Acme", "DHL", "FedEx"}
