@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES
-from shipflow.jobs.common import CUTOFF_BATCH, GOLD_SQL, GOLD_SQL_CTES, RUN_TS, duck_canonical_carrier, gold_sql_ctes, landings
+from shipflow.jobs.common import (
+    CUTOFF_BATCH,
+    GOLD_SQL,
+    GOLD_SQL_CTES,
+    RUN_TS,
+    checked_landings,
+    duck_canonical_carrier,
+    gold_sql_ctes,
+    landings,
+)
+from shipflow.plans.bucketed import merge_into_buckets
+from shipflow.plans.layers import bronze_carriers, bronze_warehouses
 from shipflow.plans.refresh import refresh, withdraw_runs
 from shipflow.schemas import GOLD_SHIPMENTS, LAYER_TABLES
 from shipflow.sources.catalog import expose
@@ -85,6 +96,16 @@ def withdraw_landing_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return withdraw_runs(spark, land, store, *WITHDRAWN_RUNS, RUN_TS + RUN_INTERVAL).gold
 
 
+def gold_bucketed_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold read by name after two merges into shipment tables that are bucketed by shipment id."""
+    land, _ = checked_landings(spark, source_dir)
+    root = new_job_dir(spark, "gold_bucketed_layers")
+    early = land.through_batch(CUTOFF_BATCH)
+    for known, new, run_ts in ((early, early, EARLIER_RUN_TS), (land, land.after_batch(CUTOFF_BATCH), RUN_TS)):
+        merge_into_buckets(new.shipments, bronze_carriers(known.carriers), bronze_warehouses(known.warehouses), root, run_ts)
+    return spark.table("golden.obt_shipments")
+
+
 def recleanse_with_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rebuilt over the whole history with two carrier rules added ahead of the others."""
     store = LayerStore(spark, new_job_dir(spark, "recleanse_with_rules"))
@@ -143,6 +164,7 @@ def publish_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the refresh jobs, used by the tests.
 
 FULL_REFRESH_SQL = GOLD_SQL
+GOLD_BUCKETED_LAYERS_SQL = GOLD_SQL
 _LAST_RUN_TS = (
     "(TIMESTAMP '2025-01-01 07:00:00' + INTERVAL 12 HOUR * ((SELECT max(b) FROM (SELECT max(_batch) AS b "
     "FROM shipment_landings UNION ALL SELECT max(_batch) FROM carrier_landings UNION ALL "

@@ -27,10 +27,25 @@ def free_name(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
 
 
-def name_folder(spark: SparkSession, name: str, columns: str, path: str, clustered: str = "") -> None:
+def name_folder(spark: SparkSession, name: str, columns: str, path: str) -> None:
     """Make `name` an external table over the Parquet files of `path`, in place of what it named before."""
     free_name(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}' TBLPROPERTIES ('{_MARK}' = 'table')")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}' TBLPROPERTIES ('{_MARK}' = 'table')")
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a table lie; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return row["data_type"] if row else None
+
+
+def adopt_table(spark: SparkSession, table: str, name: str) -> None:
+    """Give an external table the name of a layer table, in place of what had it before."""
+    free_name(spark, name)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_MARK}' = 'table')")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
 
 
 def name_query(spark: SparkSession, name: str, query: str) -> None:
