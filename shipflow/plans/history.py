@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipflow.functions.cleanse import DEFAULT_CARRIER_RULES, canonical_carrier, canonical_status
@@ -92,6 +92,11 @@ def shipment_status_history(shipment_landings: DataFrame) -> DataFrame:
     )
 
 
+def differing_columns(columns: Sequence[str]) -> Column:
+    """Names of the columns whose value differs from that of `_old_<name>`; NULL equals only NULL."""
+    return F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in columns]))
+
+
 def change_feed(old_gold: DataFrame, new_gold: DataFrame, key: str = "shipment_id") -> DataFrame:
     """Inserted and updated rows of `new_gold` relative to `old_gold`, ignoring copied_at.
 
@@ -102,10 +107,7 @@ def change_feed(old_gold: DataFrame, new_gold: DataFrame, key: str = "shipment_i
     compared = sorted(c for c in GOLD_COLUMNS if c not in (key, "copied_at"))
     old = old_gold.select(F.col(key).alias("_old_key"), *[F.col(c).alias(f"_old_{c}") for c in compared])
     joined = new_gold.join(old, new_gold[key] == old["_old_key"], "left")
-    diffs = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in compared]),
-        lambda x: x.isNotNull(),
-    )
+    diffs = differing_columns(compared)
     feed = joined.select(
         key,
         F.when(F.col("_old_key").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),

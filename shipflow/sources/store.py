@@ -21,11 +21,11 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from shipflow.operators.merge import latest_per_key
+from shipflow.operators.merge import latest_per_key, ntz_literal
 from shipflow.schemas import FACT_KEY, FACT_TABLES, LAYER_TABLES, stored_schema
 
 PARTS = MapType(StringType(), ArrayType(StringType()))
@@ -87,6 +87,10 @@ class PublishedRun:
     trigger: int | None = None
 
 
+def _published(row: Row) -> PublishedRun:
+    return PublishedRun(**{name: row[name] for name in MANIFEST_SCHEMA.names})
+
+
 def newest_rows(snapshot: DataFrame, changes: list[DataFrame], key: str = FACT_KEY) -> DataFrame:
     """A snapshot with later changes applied: the last change of a key replaces its row, or removes it.
 
@@ -105,7 +109,6 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()
-        self._retired: list[str] = []
 
     @property
     def manifest_path(self) -> str:
@@ -136,7 +139,7 @@ class LayerStore:
         row = manifest.orderBy(F.col("run_seq").desc()).first()
         if row is None:
             return None
-        return PublishedRun(**{name: row[name] for name in MANIFEST_SCHEMA.names})
+        return _published(row)
 
     def read(self, layer: str, table: str, run: PublishedRun | None = None, stored: bool = False) -> DataFrame:
         """A layer table as of a published run (the latest by default); empty before any run.
@@ -183,25 +186,53 @@ class LayerStore:
     def compact(self) -> PublishedRun:
         """Replace the folders of each shipment table by one snapshot, published together, rows unchanged.
 
-        Folders that this object wrote itself and that the snapshot replaces are removed at the next
-        compaction, when readers of the state before this one have had that long to finish.
+        The replaced folders stay for readers that still use them; see `keep_newest`.
         """
         run = self.latest()
-        run_id = new_run_id()
-        parts, replaced = dict(run.parts), []
-        for layer, table in FACT_TABLES:
-            old = run.parts.get(f"{layer}.{table}", [])
-            if len(old) > 1:
-                self.write(self.read(layer, table, run, stored=True), run_id, layer, table)
-                parts[f"{layer}.{table}"] = [run_id]
-                replaced += [self.table_path(part, layer, table) for part in old]
-        if not replaced:
+        chains = [(layer, table) for layer, table in FACT_TABLES if len(run.parts.get(f"{layer}.{table}", [])) > 1]
+        if not chains:
             return run
+        run_id = new_run_id()
+        for layer, table in chains:
+            self.write(self.read(layer, table, run, stored=True), run_id, layer, table)
+        return self._again(run, run_id, run.parts | {f"{layer}.{table}": [run_id] for layer, table in chains})
+
+    def _newest_states(self, refreshes: int) -> list[PublishedRun]:
+        """The published states of the newest refreshes, newest first; a refresh has several if it was compacted."""
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        clocks = manifest.select("run_ts").distinct().orderBy(F.col("run_ts").desc()).limit(refreshes)
+        rows = manifest.join(F.broadcast(clocks), "run_ts", "left_semi").orderBy(F.col("run_seq").desc()).collect()
+        return [_published(row) for row in rows]
+
+    def _folders(self, run: PublishedRun) -> list[str]:
+        return [self.table_path(part, *name.split(".")) for name, ids in run.parts.items() for part in ids]
+
+    def restore(self, run_ts: datetime) -> PublishedRun:
+        """Put all layers back to the refresh with this clock, together. Raises if it is no longer kept."""
+        latest = self.latest()
+        if latest is not None and latest.run_ts == run_ts:
+            return latest
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        row = manifest.where(F.col("run_ts") == ntz_literal(run_ts)).orderBy(F.col("run_seq").desc()).first()
+        if row is None or not all(self._exists(path) for path in self._folders(_published(row))):
+            raise LookupError(f"no refresh of {run_ts} is kept")
+        return self._again(_published(row), row["run_id"], row["parts"])
+
+    def _again(self, run: PublishedRun, run_id: str, parts: dict[str, list[str]]) -> PublishedRun:
+        """Publish a refresh again from other folders."""
         labels = {name: getattr(run, name) for name in ("last_batch", "rules", "withdrawn", "trigger")}
-        published = self.publish(run_id, run.run_ts, parts, **labels)
-        self._remove(self._retired)
-        self._retired = [path for path in replaced if path in self._written]
-        return published
+        return self.publish(run_id, run.run_ts, parts, **labels)
+
+    def keep_newest(self, refreshes: int, replaced: bool = False) -> None:
+        """Remove the files that none of the newest refreshes uses, as far as this object wrote them.
+
+        With `replaced`, what those refreshes were before a compaction stays too, for readers that still use it.
+        """
+        states = self._newest_states(refreshes)
+        if not replaced:
+            states = list({run.run_ts: run for run in reversed(states)}.values())
+        kept = {path for run in states for path in self._folders(run)}
+        self._remove([path for path in self._written if path not in kept])
 
     def _remove(self, paths: list[str]) -> None:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()

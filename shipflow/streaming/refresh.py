@@ -142,6 +142,7 @@ class IncrementalRefresh:
         run = self.store.latest()
         if self.compact_every and run is not None and (run.trigger + 1) % self.compact_every == 0:
             self.store.compact()
+            self.store.keep_newest(self.compact_every, replaced=True)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one trigger's changed keys into all layers."""

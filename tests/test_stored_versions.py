@@ -106,6 +106,30 @@ def test_compaction_keeps_the_rows_and_readers_of_the_state_before(spark, store)
     refresh(spark, land(spark, [ship("Z", 9)]), store, RUN[4])
     store.compact()
     assert set(gold(store)) == {*before, "Z"}
+    store.keep_newest(2, replaced=True)
+    assert store.read("gold", "obt_shipments", compacted).count() == len(before)
+    store.keep_newest(1)
+    assert set(gold(store)) == {*before, "Z"}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        store.read("gold", "obt_shipments", compacted).count()
+
+
+def test_a_kept_refresh_can_be_put_back(spark, store):
+    states = [gold(store)]
+    for i in (1, 2):
+        refresh(spark, land(spark, [ship("A", 5 + i, "fail"), ship(f"N{i}", 5 + i)], [("CR-001", f"Name {i}", 5 + i)]), store, RUN[i])
+        store.compact()
+        states.append(gold(store))
+    assert store.restore(RUN[2]) == store.latest()
+    store.keep_newest(2)
+    with pytest.raises(LookupError):
+        store.restore(RUN[0])
+    assert gold(store) == states[2]
+    store.restore(RUN[1])
+    assert gold(store) == states[1]
+    assert {r.carrier_name for r in store.read("bronze", "dim_carriers").collect()} == {"Name 1", "Acme"}
+    refresh(spark, land(spark, [ship("A", 7, "fail"), ship("N2", 7)], [("CR-001", "Name 2", 7)]), store, RUN[3])
+    assert {k: v[:3] for k, v in gold(store).items()} == {k: v[:3] for k, v in states[2].items()}
 
 
 def test_a_run_number_is_published_once(spark, store):
