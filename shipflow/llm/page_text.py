@@ -33,8 +33,22 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd m
 #: Elements that aren't content anywhere, and those that aren't outside an article.
 _NOT_CONTENT = frozenset("nav footer aside form button select dialog menu svg object head".split())
 _NOT_OUTSIDE = _NOT_CONTENT | {"header"}
-#: Words in an element's class, id or role that say the same.
+#: Classes, ids and roles that say the same, alone or together with each other and the words below: "ad", "cookie-banner",
+#: "comment-list". With any other word, as in "social-science" or "search-results", they say nothing.
 _NOT_CONTENT_LABELS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar navigation newsletter notice notices popup promo related respond search share sidebar social sponsored subscribe".split())
+_LABEL_PARTS = _NOT_CONTENT_LABELS | frozenset("area articles bar block bottom box buttons container form global inner item items left links list main media modal overlay page posts right section signup site stories top widget wrapper".split())
+_COMMENT_LABELS = frozenset("comment comments reply replies".split())
+#: Tasks over which the pages of one host are spread.
+SPREAD = 32
+
+
+def _says(labels: list[str], what: frozenset[str]) -> bool:
+    """Whether one of the names is made of words from `what` and words that mean no more than a part of a page."""
+    for label in labels:
+        words = [w for w in re.split(r"[^a-z]+", label) if w]
+        if not what.isdisjoint(words) and _LABEL_PARTS.union(what).issuperset(words):
+            return True
+    return False
 
 
 class _Open:
@@ -45,11 +59,12 @@ class _Open:
         self.holds_article = False
 
 
-def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, str, bool, bool]], list[int]]:
+def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, str, int, bool]], list[int]]:
     """(elements, texts, articles) of a page.
 
     Elements are (start, end, hash, number of the innermost article) of those that could be template, texts are
-    (place, text, in an article, starts a block) of content, articles are hashes of text. Article 0 is the whole page.
+    (place, text, where, starts a block) of content, articles are hashes of text. Article 0 is the whole page.
+    where adds 1 in a top heading and 2 in an article.
     """
     open_: list[_Open] = []
     elements, texts = [], []
@@ -60,7 +75,8 @@ def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[i
     def text(end: int) -> None:
         nonlocal new_block
         if end > place and (not open_ or open_[-1].content):
-            texts.append((place, html.unescape(page[place:end]), len(inside) > 1, new_block))
+            where = any(x.name == "h1" for x in open_) + 2 * (len(inside) > 1)
+            texts.append((place, html.unescape(page[place:end]), where, new_block))
             new_block = False
 
     def text_hash(first: int) -> int:
@@ -91,8 +107,10 @@ def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[i
                 close(mark.start())
             if open_[-1].name == name:
                 close(mark.start())
-        labels = {x for found in _LABELS.findall(mark["rest"]) for x in re.split(r"[^a-z]+", "".join(found).lower())}
-        banned = name in (_NOT_CONTENT if len(inside) > 1 else _NOT_OUTSIDE) or name not in ("body", "article", "main") and not labels.isdisjoint(_NOT_CONTENT_LABELS)
+        labels = [x for found in _LABELS.findall(mark["rest"]) for x in "".join(found).lower().split()]
+        banned = name in (_NOT_CONTENT if len(inside) > 1 else _NOT_OUTSIDE)
+        if labels and name not in ("body", "main"):
+            banned |= _says(labels, _COMMENT_LABELS if name == "article" else _NOT_CONTENT_LABELS)
         if name in ("article", "main"):
             for x in open_:
                 x.holds_article = True
@@ -107,13 +125,23 @@ def parse_page(page: str) -> tuple[list[tuple[int, int, int, int]], list[tuple[i
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The text of the page's article, or else of all its content, outside elements whose hash is in `template`."""
+    """The text of the page's article, or else of all its content, outside elements whose hash is in `template`.
+
+    An article without a top heading takes the one that stands outside it.
+    """
     elements, texts, _ = parse_page(page)
-    if any(inside for _, _, inside, _ in texts):
-        texts = [x for x in texts if x[2]]
-    gone = [(start, end) for start, end, key, _ in elements if key in template]
-    texts = [x for x in texts if not any(start <= x[0] < end for start, end in gone)]
-    return " ".join("".join(" " * starts + text for _, text, _, starts in texts).split())
+    gone = sorted((start, end) for start, end, key, _ in elements if key in template)
+    kept, covered, following = [], 0, 0
+    for text in texts:
+        while following < len(gone) and gone[following][0] <= text[0]:
+            covered = max(covered, gone[following][1])
+            following += 1
+        if text[0] >= covered:
+            kept.append(text)
+    if any(where > 1 for _, _, where, _ in texts):
+        headed = any(where == 3 for _, _, where, _ in kept)
+        kept = [x for x in kept if x[2] > 1 or x[2] == 1 and not headed]
+    return " ".join("".join(" " * starts + text for _, text, _, starts in kept).split())
 
 
 def extract_pages(pages: DataFrame, min_pages: int = 5, share: float = 0.25) -> DataFrame:
@@ -138,16 +166,18 @@ def extract_pages(pages: DataFrame, min_pages: int = 5, share: float = 0.25) ->
 
     found = pages.select("host", "html").mapInArrow(outline, "host string, found array<struct<key:bigint,article:bigint>>").select("host", F.inline("found"))
     counted = found.distinct().groupBy("host", "key").count()
-    # Rows without a key count the host's articles.
-    of_host = counted.where(F.col("key").isNull() | (F.col("count") >= min_pages)).groupBy("host")
-    repeated = of_host.agg(F.max(F.when(F.col("key").isNull(), F.col("count"))).alias("articles"), F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "count"))).alias("repeated"))
-    common = F.filter("repeated", lambda x: x["count"] >= F.col("articles") * share)
-    templates = repeated.select("host", F.transform(common, lambda x: x["key"]).alias("template"))
+    # Rows without a key count the host's articles. What a share of them hold is bounded by what one article can hold.
+    articles = counted.where("key IS NULL").select("host", F.col("count").alias("articles"))
+    common = counted.where(F.col("key").isNotNull() & (F.col("count") >= min_pages)).join(articles, "host").where(F.col("count") >= F.col("articles") * share)
+    templates = common.groupBy("host").agg(F.collect_list("key").alias("template"))
+    # A host may have a large share of all pages, so its template goes to several tasks.
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(page.as_py(), {key + (1 << 63) for key in template.as_py() or ()}) for page, template in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(templates, "host", "left").select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", "template")
+    spread = pages.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(SPREAD)))
+    joined = spread.join(templates, ["host", "part"], "left").select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", "template")
     return joined.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")

@@ -1,6 +1,6 @@
 """Main text of pages made up for the tests."""
 
-from shipflow.llm.page_text import extract_pages, main_text
+from shipflow.llm.page_text import extract_pages, main_text, parse_page
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p><article>no</article>";</script></head>
 <body><nav><ul><li>Home<li>News</ul></nav><!-- <p>no</p> --><div class="ad">Buy</div><article><h1>Tea &amp; co</h1>
@@ -40,3 +40,38 @@ def test_what_few_pages_or_lines_of_text_share_stays(spark):
     rows = [(i, "http://a.example/", page(i)) for i in range(48)]
     found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: "Summary " * (i % 8 == 0) + f"Do not open {i}" for i in range(48)}
+
+
+WRITTEN_OUT = [
+    ('<article><div class="post social-science"><p>Old towns</p></div></article>', "Old towns"),
+    ('<article><div class="search-results"><p>Three finds</p></div></article>', "Three finds"),
+    ('<article><p>Tea</p></article><article class="comment"><p>Nice</p></article>', "Tea"),
+    ('<article><p>Tea</p><div class="comment-list">Nice</div><section id="related-posts">More</section></article>', "Tea"),
+    ('<h1>Tea time</h1><article><p>Pour it.</p></article><p>Imprint</p>', "Tea time Pour it."),
+    ('<h1>The Daily</h1><article><h1>Tea</h1><p>Pour it.</p></article>', "Tea Pour it."),
+    ('<div class="cookie-banner">We use cookies</div><div role="navigation">Home</div><p>Tea</p>', "Tea"),
+    ('<article class="post sponsored"><p>Tea</p></article>', "Tea"),
+    ('<header><h1>Site</h1></header><main><header><h2>Tea</h2></header><p>Pour</p></main>', "Tea Pour"),
+]
+
+
+def test_texts_written_out_by_hand():
+    for page, text in WRITTEN_OUT:
+        assert main_text(page, set()) == text
+
+
+def test_time_grows_with_the_page_alone():
+    from time import perf_counter
+
+    def seconds(blocks):
+        page = "".join(f"<div><p>Line {i}</p></div>" for i in range(blocks))
+        template = {key for _, _, key, _ in parse_page(page)[0][: blocks // 2]}
+        start = perf_counter()
+        assert main_text(page, template).count("Line") > 0
+        return perf_counter() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.01)
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert extract_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
