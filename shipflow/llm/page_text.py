@@ -165,7 +165,7 @@ def extract_pages(pages: DataFrame, min_pages: int = 5, share: float = 0.25) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.struct({"key": pa.int64(), "article": pa.int64()})))], ["host", "found"])
 
     found = pages.select("host", "html").mapInArrow(outline, "host string, found array<struct<key:bigint,article:bigint>>").select("host", F.inline("found"))
-    counted = found.distinct().groupBy("host", "key").count()
+    counted = found.distinct().groupBy("host", "key").count().checkpoint()
     # Rows without a key count the host's articles. What a share of them hold is bounded by what one article can hold.
     articles = counted.where("key IS NULL").select("host", F.col("count").alias("articles"))
     common = counted.where(F.col("key").isNotNull() & (F.col("count") >= min_pages)).join(articles, "host").where(F.col("count") >= F.col("articles") * share)
