@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shipflow.operators.graph import connected_components
 
 from .shared_keys import bucket_count, shared_keys
+from .spanning import spanning_edges
 from .words import SPACED, Words, documents_of, mix, shingle_set
 
 NONE = np.zeros(0, np.uint64)
@@ -180,12 +181,13 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85, s
         keys = document_keys(known[0](text), percent, frequent.value)
         return keys, np.zeros(len(keys), np.int32)
 
-    first = member.select(F.col("doc_id").alias("first_doc"), F.col("class_id").alias("src"))
+    shared = shared_keys(documents, keys_of, buckets).where("doc_id > first_doc")
+    # Near copies share many keys, whose first holders differ; a few edges connect them as well.
+    shared = spanning_edges(shared.select(F.col("doc_id").alias("src"), F.col("first_doc").alias("dst")))
     candidates = (
-        shared_keys(documents, keys_of, buckets)
-        .where("doc_id > first_doc")
+        shared.withColumnsRenamed({"src": "doc_id", "dst": "first_doc"})
         .join(member.select("doc_id", F.col("class_id").alias("dst")), "doc_id")
-        .join(first, "first_doc")
+        .join(member.select(F.col("doc_id").alias("first_doc"), F.col("class_id").alias("src")), "first_doc")
         .where("src <> dst")
         .select("src", "dst")
         .distinct()
@@ -222,9 +224,8 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85, s
         .groupBy("task")
         .applyInArrow(verify, "src bigint, dst bigint")
         .where("src <> dst")
-        .distinct()
-        .checkpoint()
     )
+    links = spanning_edges(links)
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct(), links)
     return member.join(linked.withColumnRenamed("vertex", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")
