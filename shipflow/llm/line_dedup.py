@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from shipflow.sources.store import new_job_dir
 
+from .words import free_name
+
 #: Words are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
 COUNTED = 16_384
 WORD = r"[^\x20\x09-\x0D]"
@@ -156,13 +158,14 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         "others",
     )
 
-    kept = by_document(known.select("line").join(led.union(others), "line", "left_anti"), "kept")
+    kept_lines, left = free_name(documents, "line_nos"), free_name(documents, "remaining")
+    kept = by_document(known.select("line").join(led.union(others), "line", "left_anti"), "kept").withColumnRenamed("line_nos", kept_lines)
     split = F.split("text", "\n", -1)
-    remaining = F.filter(split, lambda line, i: F.col("doc_id").isNull() | F.array_contains(F.coalesce("line_nos", F.array().cast("array<int>")), i) | ~line.rlike(WORD))
+    remaining = F.filter(split, lambda line, i: F.col("doc_id").isNull() | F.array_contains(F.coalesce(kept_lines, F.array().cast("array<int>")), i) | ~line.rlike(WORD))
     return (
         documents.join(kept, "doc_id", "left")
-        .withColumn("remaining", remaining)
-        .withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)).cast("bigint"), "text": F.array_join("remaining", "\n")})
-        .withColumn("n_removed_lines", F.col("n_lines") - F.coalesce(F.size("remaining"), F.lit(0)))
+        .withColumn(left, remaining)
+        .withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)).cast("bigint"), "text": F.array_join(left, "\n")})
+        .withColumn("n_removed_lines", F.col("n_lines") - F.coalesce(F.size(left), F.lit(0)))
         .select(*documents.columns, "n_lines", "n_removed_lines")
     )

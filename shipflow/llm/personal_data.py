@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from shipflow.sources.store import new_job_dir
 
+from .words import free_name
+
 #: Possessive forms of the patterns, which don't backtrack, and what a text must hold to have any match.
 PATTERNS = {
     "email": (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
@@ -78,7 +80,7 @@ def find_entities(documents: DataFrame) -> DataFrame:
     """`documents` with spans: all valid e-mail and IP addresses, card and telephone numbers, by start. A null text has none."""
     none = F.array().cast(_SPAN)
     by_kind = {
-        f"{kind}_spans": F.when(F.col("text").rlike(needs), F.filter(spans_of(F.col("text"), kind, F.lit(pattern)), _is_valid(kind))).otherwise(none)
+        free_name(documents, f"{kind}_spans"): F.when(F.col("text").rlike(needs), F.filter(spans_of(F.col("text"), kind, F.lit(pattern)), _is_valid(kind))).otherwise(none)
         for kind, (pattern, needs) in PATTERNS.items()
     }
     return documents.withColumns(by_kind).withColumn("spans", in_order(F.concat(*by_kind))).drop(*by_kind)
@@ -154,8 +156,10 @@ def find_personal_data(documents: DataFrame, share: float = 0.8, min_documents:
         "revealed",
     )
     clear = lambda spans, s: ~F.exists(spans, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))
-    terms = F.when(F.col("terms").isNotNull(), F.filter(spans_of(F.col("text"), TERM, F.coalesce("terms", F.lit("$"))), lambda s: clear(F.col("spans"), s))).otherwise(F.array().cast(_SPAN))
-    return found.join(revealed, "doc_id", "left").withColumn("term_spans", terms).withColumn("spans", F.when(F.size("term_spans") > 0, in_order(F.concat("spans", "term_spans"))).otherwise(F.col("spans"))).drop("terms", "term_spans")
+    pattern, marked = free_name(found, "terms"), free_name(found, "term_spans")
+    terms = F.when(F.col(pattern).isNotNull(), F.filter(spans_of(F.col("text"), TERM, F.coalesce(pattern, F.lit("$"))), lambda s: clear(F.col("spans"), s))).otherwise(F.array().cast(_SPAN))
+    joined = found.join(revealed.withColumnRenamed("terms", pattern), "doc_id", "left").withColumn(marked, terms)
+    return joined.withColumn("spans", F.when(F.size(marked) > 0, in_order(F.concat("spans", marked))).otherwise(F.col("spans"))).drop(pattern, marked)
 
 
 def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:

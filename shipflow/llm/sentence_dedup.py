@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from .shared_keys import bucket_count, shared_keys
-from .words import schema_with, spans
+from .words import free_name, schema_with, spans
 
 #: A sentence ends at . ! ? or their full-width forms before white space, or at a line feed; the white space belongs to it.
 _SENTENCE = re.compile(r"(?:[^.!?。！？\n]+|[.!?]+(?![.!?\s]))*(?:[.!?。！？\n]+\s*|$)")
@@ -68,8 +68,9 @@ def dedup_passages(documents: DataFrame, sentences: int = 2, min_words: int = 16
         return passage_keys(text.decode(), sentences, min_words, long_sentence)
 
     later = shared_keys(texts, keys_of, bucket_count(texts)).where("first_doc < doc_id OR first_place < place")
-    repeated = later.groupBy("doc_id").agg(F.collect_set("place").alias("repeated"))
-    joined = documents.join(repeated, "doc_id", "left").select(*documents.columns, "repeated")
+    found = free_name(documents, "repeated")
+    repeated = later.groupBy("doc_id").agg(F.collect_set("place").alias(found))
+    joined = documents.join(repeated, "doc_id", "left").select(*documents.columns, found)
     place = documents.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

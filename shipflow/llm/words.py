@@ -78,3 +78,11 @@ def documents_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, bytes]
 def schema_with(documents: DataFrame, columns: str) -> StructType:
     """The schema of `documents` with more columns, given as DDL."""
     return StructType(documents.schema.fields + StructType.fromDDL(columns).fields)
+
+
+def free_name(documents: DataFrame, name: str) -> str:
+    """`name`, or `name` behind as many underscores as it takes for `documents` not to have such a column."""
+    taken = {column.lower() for column in documents.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
