@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from .shared_keys import bucket_count, flat, lists, shared_keys
 from .words import documents_of, mix
 
-#: Bytes of the hashed pieces.
-PIECE = 12
+#: Bytes of the hashed pieces. Shorter ones recur by chance in unlike texts, which are then sorted for nothing; longer ones change more often along a text.
+PIECE = 16
 #: The depth of the multikey quicksort.
 SHALLOW = 16
 #: Bytes of text that a task gathers before it sends them on.
@@ -35,12 +35,28 @@ def _digits(data: bytes) -> np.ndarray:
     return np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,)).astype(np.uint64) if len(data) > 7 else np.zeros(0, np.uint64)
 
 
+def _pieces(data: bytes) -> np.ndarray:
+    """A hash of the piece that starts at each position."""
+    digits = _digits(data)
+    return mix(digits[: 8 - PIECE] * np.uint64(0x9E3779B97F4A7C15) + digits[PIECE - 8 :])
+
+
+def comparable(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Which of the stretches that `data` joins, of these sizes, are filed under the key of another one."""
+    if len(sizes) < 2:
+        return np.zeros(len(sizes), bool)
+    starts = np.cumsum(sizes) - sizes
+    inside = np.stack([starts, starts + sizes - PIECE + 1], axis=1).ravel()
+    least = np.minimum.reduceat(np.append(_pieces(data), np.uint64(0)), inside)[::2]
+    _, key, count = np.unique(least, return_inverse=True, return_counts=True)
+    return count[key] > 1
+
+
 def stretches_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(key, start) of each stretch of consecutive strings of `length` bytes that are filed under the same key."""
     if len(data) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    digits = _digits(data)
-    least = mix(digits[: 8 - PIECE] * np.uint64(0x9E3779B97F4A7C15) + digits[PIECE - 8 :])
+    least = _pieces(data)
     span, wanted = 1, length - PIECE + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -147,7 +163,8 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             spread = np.linspace(0, met.shape[1], buckets + 1).astype(np.int64)
             parts = [rows[i][2][1] for i in order]
             sizes = np.array([len(x) for x in parts], np.int32)
-            packed = [pa.compress(b"".join(parts[a:b]), "zstd", asbytes=True) for a, b in zip(bounds[:-1], bounds[1:])]
+            codec = pa.Codec("zstd", compression_level=6)
+            packed = [codec.compress(b"".join(parts[a:b]), asbytes=True) for a, b in zip(bounds[:-1], bounds[1:])]
             row = [pa.array(np.arange(buckets, dtype=np.int32)), lists(docs, bounds), lists(starts.astype(np.int32), bounds), lists(sizes, bounds), pa.array(packed, pa.binary())]
             row += [lists(met[0], spread), lists(met[1].astype(np.int32), spread), lists(met[2].astype(np.int32), spread)]
             return pa.RecordBatch.from_arrays(row, ["bucket", "docs", "starts", "sizes", "stretches", "met_docs", "met_starts", "met_ends"])
@@ -179,6 +196,9 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         docs, starts = np.array([r[:2] for r in rows], np.int64).reshape(-1, 2).T
         parts = [r[2][1] for r in rows]
         sizes = np.array([len(x) for x in parts], np.int64)
+        # A stretch left alone under its key holds no string of another one.
+        left = np.flatnonzero(comparable(b"".join(parts), sizes))
+        docs, starts, sizes, parts = docs[left], starts[left], sizes[left], [parts[i] for i in left]
         count = sizes - length + 1
         within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
         group = np.unique(equal_suffixes(b"".join(parts), np.repeat(np.cumsum(sizes) - sizes, count) + within, length), return_inverse=True)[1]

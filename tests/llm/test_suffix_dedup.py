@@ -53,3 +53,11 @@ def test_suffixes_agree_where_their_bytes_do():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert removal_digests(find_repeats(spark.createDataFrame([], "doc_id bigint, text string"))).count() == 0
+
+
+def test_only_stretches_with_a_common_key_are_compared():
+    rng = np.random.default_rng(3)
+    shared, *others = (bytes(rng.integers(97, 123, n).tolist()) for n in (60, 70, 80, 90))
+    parts = [shared, others[0], shared, others[1], others[2]]
+    assert suffix_dedup.comparable(b"".join(parts), np.array([len(p) for p in parts])).tolist() == [True, False, True, False, False]
+    assert suffix_dedup.comparable(b"", np.array([], np.int64)).tolist() == []
