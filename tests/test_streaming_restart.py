@@ -17,7 +17,7 @@ from shipflow.sources.landing import (
     raw_table_stream,
     read_landings,
 )
-from shipflow.streaming.refresh import IncrementalRefresh, run_bronze_upsert
+from shipflow.streaming.refresh import IN_MEMORY, STATE_PROVIDER, IncrementalRefresh, _run, _shipment_versions, run_bronze_upsert
 
 
 def _land(land, raw_root, cond):
@@ -103,3 +103,12 @@ def test_a_stop_during_compaction_loses_and_repeats_nothing(spark, tmp_path):
     silver = again.store.read("silver", "fact_shipments").collect()
     assert sorted((r.shipment_id, r.carrier_name) for r in silver) == [("S0", "FedEx"), ("S1", "DHL"), ("S2", "FedEx"), ("S3", "DHL")]
     assert {r.carrier_name for r in again.store.read("silver", "dim_carriers").collect()} == {"Acme", "DHL", "FedEx"}
+
+
+def test_current_versions_are_kept_on_disk(spark, small_dir, tmp_path):
+    """Every shipment has one, so in memory they would outgrow the executors."""
+    versions = _shipment_versions(landing_stream(spark, small_dir, SHIPMENTS))
+    query = _run(spark, versions.writeStream.outputMode("update").format("noop"), str(tmp_path))
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert spark.conf.get(STATE_PROVIDER) == IN_MEMORY
