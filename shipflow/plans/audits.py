@@ -101,13 +101,18 @@ def weight_nullified_rows(bronze_shipments: DataFrame) -> DataFrame:
 
 
 def landing_key_report(shipment_landings: DataFrame) -> DataFrame:
-    """Shipment ids that are NULL or landed more than once, with their versions and batch span."""
-    payload = F.struct(*[F.col(c) for c in SHIPMENT_PAYLOAD])
+    """Shipment ids that are NULL or landed more than once, with their versions and batch span.
+
+    A version is told by 128 bits of hashes, so that payloads needn't be shuffled to count them.
+    """
+    # A hash passes over a NULL, so where the NULLs are is hashed too.
+    payload = [part for c in SHIPMENT_PAYLOAD if c != "shipment_id" for part in (F.col(c).isNull(), F.col(c))]
+    version = F.struct(F.xxhash64(*payload), F.xxhash64(F.lit(1), *payload))
     return (
         shipment_landings.groupBy("shipment_id")
         .agg(
             F.count(F.lit(1)).alias("landed_rows"),
-            F.count_distinct(payload).alias("versions"),
+            F.count_distinct(version).alias("versions"),
             F.min("_batch").alias("first_batch"),
             F.max("_batch").alias("last_batch"),
         )

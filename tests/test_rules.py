@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from shipflow.functions.cleanse import (
     DEFAULT_CARRIER_RULES,
@@ -15,6 +16,8 @@ from shipflow.functions.cleanse import (
 )
 from shipflow.operators import merge
 from shipflow.operators.quality import KeyViolation, key_violations, orphan_rows, require_non_null_keys
+from shipflow.plans.audits import landing_key_report
+from shipflow.sources.landing import LANDING_SCHEMAS
 
 D = date(2026, 3, 5)
 # The texts below are made up for the test: good spellings and deliberately broken ones.
@@ -184,3 +187,10 @@ def test_forecast_counts_shipments_without_a_region(spark):
     days = [(region, date(2026, 1, 1) + timedelta(days=i)) for i in range(60) for region in (None, "North")]
     rows = daily_volume_forecast(spark.createDataFrame(days, "region string, ship_date date")).collect()
     assert {r.region for r in rows} == {None, "North"} and all(r.forecast_shipments == 1 for r in rows)
+
+
+def test_key_report_tells_versions_apart_by_where_a_null_is(spark):
+    schema = LANDING_SCHEMAS["shipment_landings"]
+    rows = [{"shipment_id": "s", "order_id": a, "carrier_id": b} for a, b in (("x", None), (None, "x"), ("x", None))]
+    frame = spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], StructType([StructField(f.name, f.dataType) for f in schema]))
+    assert [(r.landed_rows, r.versions) for r in landing_key_report(frame).collect()] == [(3, 2)]
