@@ -2,16 +2,20 @@
 
 A line is the set of its words. Sets of similarity t share an element among the rarest few of each: the
 first n - ceil(t n) + 1 of n, when all lines order their elements by the same rarity. Only lines that meet in
-such prefix elements, and whose sizes, places in them and parities still allow t, are compared in full.
+such prefix elements, and whose sizes and parities still allow t, are compared in full. Sizes and parities
+travel with every element, so that pairs which they rule out are dropped where they meet.
 
 Lines with equal sets are one set with one first place, so a line that half of the corpus holds
 is compared once. Lines that are nearly equal are first compared with one line each, the earliest that
-most of their prefix elements lead to. Only lines that this leaves are compared with all others, so a
+most of their rarest elements lead to. Only lines that this leaves are compared with all others, so a
 large group of near copies is not compared pair by pair.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +26,8 @@ from .words import free_name
 
 #: Words are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
 COUNTED = 16_384
+#: 64 parities tell large sets hardly apart. Sets of these sizes or more have 128 and 512.
+LARGE, VERY_LARGE = 100, 200
 WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -33,31 +39,43 @@ def lines_of(texts: DataFrame, *more: str) -> DataFrame:
     return texts.select("doc_id", *more, F.posexplode_outer(F.split(text, "\n", -1)).alias("line_no", "line"))
 
 
-def with_word_sets(lines: DataFrame) -> DataFrame:
-    """`lines` with words: hashes of the distinct words of each."""
-    words = F.array_remove(F.split("line", " ", -1), "")
-    return lines.withColumn("words", F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))).drop("line")
-
-
 def _group(hashed: Column) -> Column:
     return hashed.bitwiseAND(COUNTED - 1).cast("int")
 
 
 def rarity_classes(texts: DataFrame) -> Column:
-    """The rarity class of each hash group, as an array, from counts over all lines."""
-    words = with_word_sets(lines_of(texts)).select(F.explode_outer("words").alias("word"))
+    """The rarity class of each hash group, as an array, from counts over all words."""
+    text = F.lower("text")
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    words = texts.select(F.explode(F.split(text, " ", -1)).alias("word")).where("word <> ''")
     counts = np.zeros(COUNTED, np.int64)
-    for row in words.groupBy(_group(F.col("word")).alias("g")).count().where("g is not null").collect():
+    for row in words.groupBy(_group(F.xxhash64("word")).alias("g")).count().collect():
         counts[row.g] = row["count"]
     classes = np.empty(COUNTED, np.int64)
     classes[np.argsort(counts, kind="stable")] = np.arange(COUNTED) * 128 // COUNTED
     return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
-def parity(remainder: int) -> Column:
-    """64 bits that tell for each group of elements in column words whether their number is odd; two of these cover all elements."""
-    some = F.filter("words", lambda x: x.bitwiseAND(64) == 64 * remainder)
-    return F.aggregate(some, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(63).cast("int"))))
+def parity(words: Column | str) -> Column:
+    """64 bits that tell for each of 64 groups of elements whether their number is odd."""
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(63).cast("int"))))
+
+
+def may_be_alike(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and parities of sets `a` and `b` allow `percent`.
+
+    A group with an odd number in one set and an even one in the other holds an element that only one of them has.
+    """
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    every = F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))
+    some = F.col(f"{a}.half_parity").bitwiseXOR(F.col(f"{b}.half_parity"))
+    eighths = (F.bit_count(F.col(f"{a}.eighths.p{i}").bitwiseXOR(F.col(f"{b}.eighths.p{i}"))) for i in range(8))
+    differing = F.coalesce(F.bit_count(some) + F.bit_count(every.bitwiseXOR(some)), F.bit_count(every))
+    needed = F.ceil((size_a + size_b) * percent / (100 + percent))
+    allowed = size_a + size_b - 2 * needed
+    sizes_allow = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+    return sizes_allow & (differing <= allowed) & F.coalesce(reduce(add, eighths) <= allowed, F.lit(True))
 
 
 def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -94,48 +112,36 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return F.shiftleft(F.get(classes, _group(hashed)), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def with_sets(lines: DataFrame) -> DataFrame:
-        return with_word_sets(lines).select(line_id.alias("line"), F.sort_array(F.transform("words", coded)).alias("words"))
+        """(line, words) with the distinct words of each line, coded and in order of rarity."""
+        words = F.transform(F.array_remove(F.split("line", " ", -1), ""), lambda word: coded(F.xxhash64(word)))
+        return lines.select(line_id.alias("line"), F.sort_array(F.array_distinct(words)).alias("words"))
 
     size = F.size("words")
-    sets = (
+    profile = ["line", "size", "parity", "half_parity", "eighths"]
+    # 32 bits of an element are enough to meet by; the few that meet by chance are told apart later.
+    part = lambda mask, value: parity(F.filter("words", lambda x: x.bitwiseAND(mask) == value))
+    eighths = [part(448, 64 * i).alias(f"p{i}") for i in range(8)]
+    element = lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")
+    sets = written(
         with_sets(lines_of(texts))
         .select(
             "line",
             F.xxhash64("words").alias("contents"),
             size.alias("size"),
-            parity(0).alias("parity_0"),
-            parity(1).alias("parity_1"),
-            F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
+            parity("words").alias("parity"),
+            F.when(size >= LARGE, part(64, 0)).alias("half_parity"),
+            F.when(size >= VERY_LARGE, F.struct(*eighths)).alias("eighths"),
+            F.transform(F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1), element).alias("prefix"),
         )
-        .groupBy("contents", "size", "parity_0", "parity_1", "prefix")
+        .groupBy("contents", "size", "parity", "half_parity", "eighths", "prefix")
         .agg(F.min("line").alias("line"))
+        .where("size > 0"),
+        "sets",
     )
-    # An element that no other prefix has leads nowhere; a set's first one is kept to tell of the set.
-    holders = Window.partitionBy("word")
-    entries = written(
-        sets.select("line", "size", "parity_0", "parity_1", F.posexplode("prefix").alias("place", "word"))
-        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("parity_0", "parity_1")})
-        .withColumns({"first": F.min("line").over(holders), "last": F.max("line").over(holders)})
-        .where("first < last or place = 0"),
-        "entries",
-    )
-    known = entries.where("place = 0").select("line", "size", "parity_0", "parity_1")
-    shared = entries.where("first < last").select("word", "line", "size", "place", "first")
-    sizes = F.col("a.size") + F.col("b.size")
-    needed = F.ceil(sizes * percent / (100 + percent))
-    sizes_allow = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent
 
     def similar(candidates: DataFrame, name: str) -> DataFrame:
         """The later lines of those (earlier, later) that are alike."""
-        # Groups with an odd number in one set and an even one in the other each hold an element that only one of them has.
-        differing = F.bit_count(F.col("a.parity_0").bitwiseXOR(F.col("b.parity_0"))) + F.bit_count(F.col("a.parity_1").bitwiseXOR(F.col("b.parity_1")))
-        likely = written(
-            candidates.join(known.alias("a"), F.col("earlier") == F.col("a.line"))
-            .join(known.alias("b"), F.col("later") == F.col("b.line"))
-            .where(sizes_allow & (differing <= sizes - 2 * needed))
-            .select("earlier", "later"),
-            f"{name}_likely",
-        )
+        likely = written(candidates, f"{name}_likely")
         ends = likely.select(F.explode(F.array("earlier", "later")).alias("line")).distinct()
         chosen = lines_of(texts.join(by_document(ends, f"{name}_lines"), "doc_id"), "line_nos")
         compared = written(with_sets(chosen.where(F.array_contains("line_nos", F.col("line_no")))), f"{name}_sets")
@@ -147,19 +153,35 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         )
         return written(alike.select(F.col("later").alias("line")).distinct(), f"{name}_alike")
 
-    leaders = shared.where("first < line").groupBy(F.col("line").alias("later")).agg(F.mode("first").alias("earlier"))
+    # A set meets those that are no smaller than itself in even fewer of its elements.
+    rarest = F.slice("prefix", 1, F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)).cast("int") + 1)
+    leaders = (
+        sets.select(F.struct(*profile).alias("own"), F.explode(rarest).alias("word"))
+        .withColumn("first", F.min("own").over(Window.partitionBy("word")))
+        .where((F.col("first.line") < F.col("own.line")) & may_be_alike("first", "own", percent))
+        .groupBy(F.col("own.line").alias("later"))
+        .agg(F.mode("first.line").alias("earlier"))
+    )
     led = similar(leaders, "leaders")
+    # What is left is compared with all that is no smaller, and with every earlier line that has a leader.
+    left_over, following = sets.join(led, "line", "left_anti"), sets.join(led, "line", "left_semi")
+    smaller = left_over.select(*profile, F.explode(rarest).alias("word"), F.lit(False).alias("follows"))
+    earlier = following.select(*profile, F.explode("prefix").alias("word"), F.lit(True).alias("follows"))
+    in_order = F.when(F.col("a.follows"), F.col("a.line") < F.col("b.line")).otherwise(
+        (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.line") < F.col("b.line")))
+    )
     others = similar(
-        shared.alias("a")
-        .join(shared.join(led, "line", "left_anti").alias("b"), "word")
-        .where((F.col("a.line") < F.col("b.line")) & sizes_allow & (F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= needed))
-        .select(F.col("a.line").alias("earlier"), F.col("b.line").alias("later"))
+        smaller.union(earlier)
+        .alias("a")
+        .join(left_over.select(*profile, F.explode("prefix").alias("word")).alias("b"), "word")
+        .where(in_order & may_be_alike("a", "b", percent))
+        .select(F.least("a.line", "b.line").alias("earlier"), F.greatest("a.line", "b.line").alias("later"))
         .distinct(),
         "others",
     )
 
     kept_lines, left = free_name(documents, "line_nos"), free_name(documents, "remaining")
-    kept = by_document(known.select("line").join(led.union(others), "line", "left_anti"), "kept").withColumnRenamed("line_nos", kept_lines)
+    kept = by_document(sets.select("line").join(led.union(others), "line", "left_anti"), "kept").withColumnRenamed("line_nos", kept_lines)
     split = F.split("text", "\n", -1)
     remaining = F.filter(split, lambda line, i: F.col("doc_id").isNull() | F.array_contains(F.coalesce(kept_lines, F.array().cast("array<int>")), i) | ~line.rlike(WORD))
     return (

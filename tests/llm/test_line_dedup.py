@@ -44,6 +44,21 @@ def test_kept_lines_equal_all_lines_compared(spark):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found.collect()} == brute_force(documents)
 
 
+def test_long_lines_equal_all_lines_compared(spark):
+    rng = random.Random(7)
+    lines = [[f"w{rng.randrange(900)}" for _ in range(size)] for size in (95, 105, 190, 210, 260, 420) for _ in range(3)]
+    documents = []
+    for i in range(60):
+        words = list(rng.choice(lines))
+        for _ in range(len(words) * rng.choice([0, 4, 8, 10, 12, 16]) // 100):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(900)}"
+        documents.append((i, " ".join(words[: len(words) - rng.choice([0, 0, 10])])))
+    expected = brute_force(documents)
+    assert 10 < sum(removed for _, _, removed in expected.values()) < 50
+    found = dedup_lines(spark.createDataFrame(documents, "doc_id bigint, text string"))
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found.collect()} == expected
+
+
 def test_one_other_word_in_ten_is_a_near_copy(spark):
     rows = [(1, "one two three four five six seven eight nine ten"), (2, "one two three four other six seven eight nine ten\nnew")]
     assert [r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()] == [rows[0][1], "new"]
