@@ -29,8 +29,7 @@ def gold_without_gaps(
 
     Order, carrier, warehouse, ship date and weight come from the latest landing where they are usable: present, known
     to the dimension, a date, above zero. A warehouse has its first region that is not NULL. `changed_columns`
-    names what differs from plain gold. Both golds come from one pass over the landings, and stay in the places where
-    its shuffle by shipment id put them until they are compared.
+    names what differs from plain gold. Both golds are made of one row per shipment, so the landings are shuffled once.
     """
     carriers, warehouses = bronze_carriers(carrier_landings), bronze_warehouses(warehouse_landings)
     rows = lookup(shipment_landings, carriers.withColumn("_carrier", F.lit(True)), "carrier_id", "carrier_id", ["_carrier"], small_carriers)
@@ -45,15 +44,18 @@ def gold_without_gaps(
     version = F.struct(*SHIPMENT_VERSION_ORDER)
     best = [F.max(F.when(good, version))[c].alias(f"_{c}") for c, good in usable.items()]
     found = rows.groupBy("shipment_id").agg(F.max(version).alias("_v"), *best)
-    plain = found.select("shipment_id", *[F.col(f"_v.{c}").alias(c) for c in SHIPMENT_PAYLOAD[1:]])
-    mended = found.select("shipment_id", *[F.coalesce(f"_{c}", f"_v.{c}").alias(c) if c in usable else F.col(f"_v.{c}").alias(c) for c in SHIPMENT_PAYLOAD[1:]])
+    payload = SHIPMENT_PAYLOAD[1:]
+    plain = F.struct(*[F.col(f"_v.{c}").alias(c) for c in payload]).alias("_plain")
+    mended = found.select("shipment_id", *[F.coalesce(f"_{c}", f"_v.{c}").alias(c) if c in usable else F.col(f"_v.{c}").alias(c) for c in payload], plain)
 
     known = warehouse_landings.where(F.col("region").isNotNull())
     regions = earliest_per_key(known, ["warehouse_id"], ["_batch", "_landed_at", "region"])
 
-    def gold(bronze: DataFrame, regions: DataFrame) -> DataFrame:
-        return gold_rows(cleanse_shipments(bronze, carriers, run_ts, rules, small_carriers=small_carriers), regions, small_warehouses)
+    def gold(bronze: DataFrame, regions: DataFrame, keep: str) -> DataFrame:
+        silver = cleanse_shipments(bronze, carriers, run_ts, rules, small_carriers=small_carriers, keep=[keep])
+        return gold_rows(silver, regions, small_warehouses, keep=[keep])
 
+    after = gold(mended, regions, "_plain").select("shipment_id", "_plain.*", F.struct(*GOLD_COLUMNS).alias("_mended"))
     compared = sorted(c for c in GOLD_COLUMNS if c not in ("shipment_id", "copied_at"))
-    before = gold(plain, warehouses).select("shipment_id", *[F.col(c).alias(f"_old_{c}") for c in compared])
-    return gold(mended, regions).join(before, "shipment_id").select(*GOLD_COLUMNS, differing_columns(compared).alias("changed_columns"))
+    both = gold(after, warehouses, "_mended").select("_mended.*", *[F.col(c).alias(f"_old_{c}") for c in compared])
+    return both.select(*GOLD_COLUMNS, differing_columns(compared).alias("changed_columns"))
