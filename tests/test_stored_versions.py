@@ -114,6 +114,14 @@ def test_compaction_keeps_the_rows_and_readers_of_the_state_before(spark, store)
         store.read("gold", "obt_shipments", compacted).count()
 
 
+def test_compaction_copies_nothing_that_the_last_run_wrote_whole(spark, store):
+    every = land(spark, [*(ship(key, 6) for key in gold(store)), ship("N", 6)])
+    last = refresh(spark, every, store, RUN[1]).run
+    before = gold(store)
+    assert store.compact().parts["gold.obt_shipments"] == [last.run_id]
+    assert gold(store) == before and "N" in before
+
+
 def test_a_kept_refresh_can_be_put_back(spark, store):
     states = [gold(store)]
     for i in (1, 2):
