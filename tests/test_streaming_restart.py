@@ -112,3 +112,12 @@ def test_current_versions_are_kept_on_disk(spark, small_dir, tmp_path):
     metrics = query.recentProgress[0].stateOperators[0].customMetrics
     assert any(name.startswith("rocksdb") for name in metrics)
     assert spark.conf.get(STATE_PROVIDER) == IN_MEMORY
+
+
+def test_upsert_takes_large_landings_in_several_triggers(spark, small_dir, tmp_path):
+    ships = read_landings(spark, small_dir).shipments
+    ships.repartition(3).write.parquet(f"{tmp_path}/in/{SHIPMENTS}.parquet")
+    stream = landing_stream(spark, f"{tmp_path}/in", SHIPMENTS, max_bytes_per_trigger=1)
+    got = run_bronze_upsert(spark, stream, str(tmp_path / "out"))
+    assert _rows(got) == _rows(bronze_shipments(ships, RUN_TS).select(*SHIPMENT_PAYLOAD))
+    assert len(list((tmp_path / "out" / "bronze").glob("batch_id=*"))) == 3
