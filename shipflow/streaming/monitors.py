@@ -136,7 +136,9 @@ def run_quarantine(
     def route(batch: DataFrame, batch_id: int) -> None:
         if markers.done(batch_id):
             return
-        # One write per trigger, partitioned by outcome; a replay overwrites the same folder.
+        # One write per trigger, partitioned by outcome; a replay overwrites the same folder. Tasks keep a file open
+        # for each of the two outcomes, where they would otherwise sort all their rows first. The session is the query's own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
         batch.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/rows/batch_id={batch_id}")
         markers.mark(batch_id)
 

@@ -1,6 +1,7 @@
 """Streaming jobs over a raw folder that fills up between runs, with small triggers."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shipflow.jobs.common import RUN_TS
@@ -17,6 +18,7 @@ from shipflow.sources.landing import (
     raw_table_stream,
     read_landings,
 )
+from shipflow.streaming.monitors import run_quarantine
 from shipflow.streaming.refresh import IN_MEMORY, STATE_PROVIDER, IncrementalRefresh, _run, _shipment_versions, run_bronze_upsert
 
 
@@ -121,3 +123,17 @@ def test_upsert_takes_large_landings_in_several_triggers(spark, small_dir, tmp_p
     got = run_bronze_upsert(spark, stream, str(tmp_path / "out"))
     assert _rows(got) == _rows(bronze_shipments(ships, RUN_TS).select(*SHIPMENT_PAYLOAD))
     assert len(list((tmp_path / "out" / "bronze").glob("batch_id=*"))) == 3
+
+
+def test_quarantine_writes_both_outcomes_without_sorting(spark, small_dir, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        seen[path] = self._spark.conf.get(setting)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    land, before = read_landings(spark, small_dir), spark.conf.get(setting)
+    run_quarantine(spark, landing_stream(spark, small_dir, SHIPMENTS), land.carriers, land.warehouses, str(tmp_path))
+    assert seen[f"{tmp_path}/rows/batch_id=0"] == "2"
+    assert spark.conf.get(setting) == before
