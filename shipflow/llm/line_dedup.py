@@ -2,12 +2,12 @@
 
 A line is the set of its words. Sets of similarity t share an element among the rarest few of each: the
 first n - ceil(t n) + 1 of n, when all lines order their elements by the same rarity. Only lines that meet in
-such prefix elements, and whose sizes and parities still allow t, are compared in full. Sizes and parities
-travel with every element, so that pairs which they rule out are dropped where they meet.
+such prefix elements, and whose sizes and parities still allow t, are compared in full. Sizes, parities and the
+element's place travel with every element, so that pairs which they rule out are dropped where they meet.
 
 Lines with equal sets are one set with one first place, so a line that half of the corpus holds
 is compared once. Lines that are nearly equal are first compared with one line each, the earliest that
-most of their rarest elements lead to. Only lines that this leaves are compared with all others, so a
+most of their few rarest elements lead to. Only lines that this leaves are compared with all others, so a
 large group of near copies is not compared pair by pair.
 """
 
@@ -25,9 +25,11 @@ from shipflow.sources.store import new_job_dir
 from .words import free_name
 
 #: Words are counted by hash in so many groups, and the groups ranked in 128 classes of rarity. Any order gives the same result.
-COUNTED = 16_384
+COUNTED = 131_072
 #: 64 parities tell large sets hardly apart. Sets of these sizes or more have 128 and 512.
-LARGE, VERY_LARGE = 100, 200
+LARGE, VERY_LARGE = 75, 200
+#: A near copy shares some of so many rarest words with its leader, unless most of them are its own.
+LEADING = 3
 WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -78,6 +80,22 @@ def may_be_alike(a: str, b: str, percent: int) -> Column:
     return sizes_allow & (differing <= allowed) & F.coalesce(reduce(add, eighths) <= allowed, F.lit(True))
 
 
+def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """(earlier, later) for lines that share an element and may be alike, where the later one has not been led to another.
+
+    Both sides of the join are the same rows, which Spark then shuffles once. So each condition concerns
+    both sides alike; one on a single side would be moved below the shuffle.
+    """
+    a, b = entries.alias("a"), entries.alias("b")
+    in_order = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.line") < F.col("b.line")))
+    left_over = F.when(F.col("a.line") < F.col("b.line"), ~F.col("b.led")).otherwise(~F.col("a.led"))
+    # The rarest common element has all other common ones behind it.
+    behind = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = behind * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
+    met = a.join(b, "word").where(in_order & enough & left_over & may_be_alike("a", "b", percent))
+    return met.select(F.least("a.line", "b.line").alias("earlier"), F.greatest("a.line", "b.line").alias("later")).distinct()
+
+
 def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """`documents` without the lines whose set of words is at least `percent` / 100 alike that of an earlier line.
 
@@ -153,32 +171,19 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         )
         return written(alike.select(F.col("later").alias("line")).distinct(), f"{name}_alike")
 
-    # A set meets those that are no smaller than itself in even fewer of its elements.
-    rarest = F.slice("prefix", 1, F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)).cast("int") + 1)
     leaders = (
-        sets.select(F.struct(*profile).alias("own"), F.explode(rarest).alias("word"))
+        sets.select(F.struct(*profile).alias("own"), F.explode(F.slice("prefix", 1, LEADING)).alias("word"))
         .withColumn("first", F.min("own").over(Window.partitionBy("word")))
         .where((F.col("first.line") < F.col("own.line")) & may_be_alike("first", "own", percent))
         .groupBy(F.col("own.line").alias("later"))
         .agg(F.mode("first.line").alias("earlier"))
     )
     led = similar(leaders, "leaders")
-    # What is left is compared with all that is no smaller, and with every earlier line that has a leader.
-    left_over, following = sets.join(led, "line", "left_anti"), sets.join(led, "line", "left_semi")
-    smaller = left_over.select(*profile, F.explode(rarest).alias("word"), F.lit(False).alias("follows"))
-    earlier = following.select(*profile, F.explode("prefix").alias("word"), F.lit(True).alias("follows"))
-    in_order = F.when(F.col("a.follows"), F.col("a.line") < F.col("b.line")).otherwise(
-        (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.line") < F.col("b.line")))
-    )
-    others = similar(
-        smaller.union(earlier)
-        .alias("a")
-        .join(left_over.select(*profile, F.explode("prefix").alias("word")).alias("b"), "word")
-        .where(in_order & may_be_alike("a", "b", percent))
-        .select(F.least("a.line", "b.line").alias("earlier"), F.greatest("a.line", "b.line").alias("later"))
-        .distinct(),
-        "others",
+    # What is left is compared with all earlier lines.
+    entries = sets.join(led.withColumn("led", F.lit(True)), "line", "left").select(
+        F.coalesce("line", F.lit(0)).alias("line"), *profile[1:], F.coalesce("led", F.lit(False)).alias("led"), F.posexplode("prefix").alias("place", "word")
     )
+    others = similar(meeting_pairs(entries, percent), "others")
 
     kept_lines, left = free_name(documents, "line_nos"), free_name(documents, "remaining")
     kept = by_document(sets.select("line").join(led.union(others), "line", "left_anti"), "kept").withColumnRenamed("line_nos", kept_lines)

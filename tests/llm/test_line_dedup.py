@@ -2,7 +2,9 @@
 
 import random
 
-from shipflow.llm.line_dedup import dedup_lines
+from shipflow.llm.line_dedup import dedup_lines, meeting_pairs
+
+ENTRY = f"line bigint, size int, parity bigint, half_parity bigint, eighths struct<{','.join(f'p{i}:bigint' for i in range(8))}>, led boolean, place int, word int"
 
 
 def brute_force(documents, percent=80):
@@ -71,3 +73,13 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_row_without_an_id_keeps_its_lines(spark):
     found = dedup_lines(spark.createDataFrame([(None, "one two\none two"), (3, "one two\none two"), (None, None)], "doc_id bigint, text string"))
     assert {tuple(r) for r in found.collect()} == {(None, "one two\none two", 2, 0), (3, "one two", 2, 1), (None, None, 0, 0)}
+
+
+def test_lines_are_shuffled_once_to_meet_each_other(spark, tmp_path):
+    rows = [(1, False, 0, 7), (2, False, 0, 7), (3, True, 0, 7), (4, False, 4, 7), (5, False, 0, 8)]
+    frame = spark.createDataFrame([(line, 5, 0, None, None, *rest) for line, *rest in rows], ENTRY)
+    frame.write.parquet(f"{tmp_path}/entries")
+    entries = spark.read.parquet(f"{tmp_path}/entries").fillna(0, ["line"]).fillna(False, ["led"])
+    met = meeting_pairs(entries.hint("merge"), 80)
+    assert [tuple(r) for r in met.collect()] == [(1, 2)]
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()
